@@ -18,6 +18,7 @@ from kilim.functions.text import trim_unicode
 from kilim.operators.duplicates import key_multiplicity
 from kilim.operators.fuzzy import normal_form, similar_pairs
 from kilim.operators.profile import profile_table
+from kilim.operators.trend import densify, trend_table
 from kilim.operators.quantiles import approx_quantiles, assign_tiers, weighted_quantiles
 from kilim.sources.sinks import write_csv
 from kilim.sources.tables import read_table
@@ -114,39 +115,13 @@ def order_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_table(read_table(spark, base_dir, "store_orders"))
 
 
-def _month_spine(monthly: DataFrame, month: str = "month") -> DataFrame:
-    """Every month from the least to the greatest month of ``monthly`` (a small table)."""
-    bounds = monthly.agg(F.min(month).alias("lo"), F.max(month).alias("hi"))
-    return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias(month))
-
-
-def trend_table(monthly: DataFrame, value: str) -> DataFrame:
-    """Add change_pct, seasonal_index and is_peak to a dense monthly table (one row per month)."""
-    w_all = Window.orderBy("month")
-    prev = F.lag(value).over(w_all)
-    monthly = monthly.withColumn(
-        "change_pct", F.when(prev.isNull() | (prev == 0), F.lit(None).cast("double"))
-        .otherwise(F.lit(100.0) * (F.col(value) - prev) / prev)
-    )
-    cal = Window.partitionBy(F.month("month"))
-    overall = Window.partitionBy(F.lit(1))
-    monthly = monthly.withColumn(
-        "seasonal_index", F.try_divide(F.avg(value).over(cal), F.avg(value).over(overall))
-    )
-    year = Window.partitionBy(F.year("month"))
-    return monthly.withColumn("is_peak", F.col(value) == F.max(value).over(year))
-
-
 def sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly order sales with change on the previous month, seasonal index and yearly peaks."""
     e = enrich_orders(spark, base_dir).withColumn("month", month_start("order_date"))
     per_month = e.groupBy("month").agg(
         exact_sum("sales").alias("sales"), F.count_distinct("order_id").alias("n_orders")
     )
-    dense = _month_spine(per_month).join(per_month, "month", "left").select(
-        "month", F.coalesce("sales", F.lit(0.0)).alias("sales"),
-        F.coalesce("n_orders", F.lit(0)).cast("bigint").alias("n_orders"),
-    )
+    dense = densify(per_month, {"sales": 0.0, "n_orders": 0})
     return trend_table(dense, "sales").select("month", "sales", "n_orders", "change_pct", "seasonal_index", "is_peak")
 
 
