@@ -67,15 +67,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, source: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a raw table as a stream of arriving files.
+    """Read a raw table as a stream of arriving parquet files.
 
-    ``source`` is either a folder where new parquet files of the table land, or a folder holding
-    ``<name>.parquet`` (then only that file is picked up).
+    ``source`` is a folder where files of the table land, named ``<name>*.parquet`` (so one
+    landing folder can serve several tables); the table file ``<name>.parquet`` itself matches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    single = table_path(source, name)
-    if os.path.isfile(single):
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     return reader.parquet(source)
