@@ -1,0 +1,137 @@
+"""The ledger panel and stand-in evaluation against an independent pandas version on sf0.01."""
+
+import datetime as dt
+import os
+import re
+
+import pandas as pd
+import pytest
+
+from kilim.plans.forecast import naive_rank_evaluation
+from kilim.plans.ledger import item_month_panel
+
+WORD = re.compile(r"(?<!\w)(GREY|BEIGE|GREEN|BLUE|BEJ)(?!\w)")
+DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+
+
+def sale_date(p):
+    if p is None:
+        return None
+    p = p.strip()
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", p):
+        fmt = "%Y-%m-%d %H:%M:%S"
+    elif re.fullmatch(r"\d{2}\.\d{2}\.\d{4}", p):
+        fmt = "%d.%m.%Y"
+    else:
+        return None
+    try:
+        return dt.datetime.strptime(p, fmt).date()
+    except ValueError:
+        return None
+
+
+def locale(s):
+    if s is None:
+        return None
+    s = "".join(s.split()).replace(",", ".")
+    return float(s) if DECIMAL.fullmatch(s) else None
+
+
+def clean_label(c):
+    if c is None:
+        return None
+    if c.endswith(("_K", "_M")):
+        c = c[:-2]
+    if c.endswith("."):
+        c = c[:-1]
+    return WORD.sub("", c).strip()
+
+
+def pandas_clean(ledger):
+    rows = []
+    for r in ledger.sort_values("line_no").itertuples():
+        d = sale_date(r.period)
+        if d is None or (d.year, d.month) == (2025, 1) or r.size is None or "X" not in r.size:
+            continue
+        after = r.size.split("X", 1)[1]
+        if not re.fullmatch(r"[0-9]+", after):
+            continue
+        length = int(after)
+        m = locale(r.metres)
+        q = m / (length * 0.01) if m is not None else (None if pd.isna(r.pieces) else r.pieces)
+        rows.append(dict(line_no=r.line_no, item=r.item, design=r.design, size=r.size, collection=clean_label(r.collection),
+                         month=d.replace(day=1), quantity=q))
+    return pd.DataFrame(rows)
+
+
+def pandas_panel(clean):
+    months = pd.date_range(min(clean.month), max(clean.month), freq="MS").date
+    out = []
+    for item, g in clean.groupby("item"):
+        g = g.sort_values("line_no")
+        attrs = {}
+        for col in ("collection", "design", "size"):
+            per = g.dropna(subset=[col]).groupby("month")[col].last()
+            vals = [per.get(m) for m in months]
+            last = None
+            for i, v in enumerate(vals):  # forward fill
+                last = v if v is not None else last
+                vals[i] = last
+            nxt = None
+            for i in range(len(vals) - 1, -1, -1):  # then backward fill
+                nxt = vals[i] if vals[i] is not None else nxt
+                vals[i] = nxt
+            attrs[col] = vals
+        sums = g.groupby("month").quantity.sum(min_count=1)
+        for i, m in enumerate(months):
+            t = sums.get(m)
+            t = 0.0 if t is None or pd.isna(t) else float(t)
+            out.append((item, m, attrs["collection"][i], attrs["design"][i], attrs["size"][i], t))
+    return pd.DataFrame(out, columns=["item", "month", "collection", "design", "size", "target"])
+
+
+@pytest.fixture(scope="module")
+def reference(sf001):
+    ledger = pd.read_parquet(os.path.join(sf001, "sales_ledger.parquet"))
+    ledger = ledger.astype(object).where(ledger.notna(), None)
+    return pandas_panel(pandas_clean(ledger))
+
+
+def test_panel_matches_pandas(spark, sf001, reference):
+    got = {(r.item, r.month): (r.collection, r.design, r.size, r.target) for r in item_month_panel(spark, sf001).collect()}
+    want = {(r.item, r.month): (r.collection, r.design, r.size, r.target) for r in reference.itertuples()}
+    assert got.keys() == want.keys()
+    for k in want:
+        g, w = got[k], want[k]
+        assert g[:3] == w[:3] and g[3] == pytest.approx(w[3]), (k, g, w)
+
+
+def test_standin_evaluation_matches_pandas(spark, sf001, reference):
+    p = reference.dropna(subset=["design", "size"])
+    totals = reference.dropna(subset=["design"]).groupby("design").target.sum()
+    rows = []
+    for (size, design), g in p.groupby(["size", "design"]):
+        nov = g[g.month == dt.date(2024, 11, 1)].target
+        f = nov.sum() if len(nov) else None
+        hold = g[g.month >= dt.date(2024, 12, 1)].sort_values(["month", "item"])
+        actual = hold.target.iloc[0] if len(hold) else None
+        f = None if f is None else round(max(f, 0.0), 2)
+        rows.append(dict(size=size, design=design, letters=re.sub("[^A-Za-z]", "", design), forecast=f, actual=actual,
+                         total=totals[design]))
+    e = pd.DataFrame(rows)
+    want = {}
+    for _, g in e.groupby(["size", "letters"]):
+        g = g.sort_values(["design"]).sort_values(["total"], ascending=False, kind="stable")
+        g = g.sort_values(["forecast"], ascending=False, kind="stable", na_position="last")
+        g["rf"] = range(1, len(g) + 1)
+        g = g.sort_values(["rf"]).sort_values(["total"], ascending=False, kind="stable")
+        g = g.sort_values(["actual"], ascending=False, kind="stable", na_position="last")
+        g["ra"] = range(1, len(g) + 1)
+        for r in g.itertuples():
+            want[(r.size, r.design)] = (r.rf, r.ra, r.forecast, r.actual)
+    got = {(r.size, r.design): (r.rank_forecast, r.rank_actual, r.forecast, r.actual)
+           for r in naive_rank_evaluation(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        g, w = got[k], want[k]
+        assert g[:2] == w[:2] and g[2] == pytest.approx(w[2]) and g[3] == pytest.approx(w[3]), (k, g, w)

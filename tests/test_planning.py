@@ -81,3 +81,63 @@ def test_cover_matches_brute_force():
         ids = rnd.sample(range(1, 200), n)
         need = rnd.randint(1, 40) / 4 + rnd.choice([0, 0.1])
         assert best_cover(w, ids, need) == brute(w, ids, need)
+
+
+def pandas_plan(programs, queue):
+    """Independent per-loom loop over plain Python, for comparison with the Spark plan."""
+    import datetime as dt
+
+    import pandas as pd
+
+    listed = {f"T{i:02d}" for i in range(1, 36)}
+    out = {}
+    q = queue[queue.machine.isin(listed)].sort_values("row_seq").groupby(["source_file", "machine"]).head(1)
+    for r in q.itertuples():
+        day = dt.datetime.strptime(r.source_file.split("LoomAlloc")[1][:8], "%Y%m%d")
+        deadline = day + dt.timedelta(days=1, hours=9)
+        end = None
+        if r.queue_end is not None:
+            for fmt in ("%d.%m.%Y %H:%M:%S", "%d.%m.%Y %H:%M"):
+                try:
+                    end = dt.datetime.strptime(r.queue_end.strip(), fmt)
+                    break
+                except ValueError:
+                    pass
+        if end is None:
+            continue
+        free = (deadline - end).total_seconds() / 3600
+        if free <= 0:
+            continue
+        c = programs[(programs.source_file == r.source_file) & (programs.machine == r.machine) & (programs.hours >= 0)].copy()
+        c["tier"] = c.fabric_cm.fillna(0.0)
+        chosen, need = [], free
+        for tier, g in c.groupby("tier", sort=True):
+            if g.hours.sum() < need:
+                chosen += list(g.itertuples())
+                need -= g.hours.sum()
+                continue
+            total, ids = brute(list(g.hours), list(g.row_seq), need)
+            chosen += [x for x in g.itertuples() if x.row_seq in ids]
+            break
+        chosen.sort(key=lambda x: (x.hours, x.tier, x.row_seq))
+        alloc = sum(x.hours for x in chosen)
+        out[(r.source_file, r.machine)] = (round(free, 2), round(alloc, 2), [x.program for x in chosen], alloc >= free)
+    return out
+
+
+def test_plan_matches_independent_loop(spark, sf001):
+    import os
+
+    import pandas as pd
+
+    programs = pd.read_parquet(os.path.join(sf001, "loom_programs.parquet"))
+    queue = pd.read_parquet(os.path.join(sf001, "loom_queue.parquet"))
+    want = pandas_plan(programs, queue)
+    from kilim.plans.planning import plan_production
+
+    got = {(r.source_file, r.machine): (r.free_hours, r.allocated_hours, r.programs, r.covered)
+           for r in plan_production(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        g, w = got[k], want[k]
+        assert g[0] == pytest.approx(w[0]) and g[1] == pytest.approx(w[1]) and g[2] == w[2] and g[3] == w[3], (k, g, w)
