@@ -1,4 +1,4 @@
-"""Exact smallest covering subset per group, run as a grouped Python stage.
+"""Exact smallest covering subset per group.
 
 For each group the operator picks 1..max_items rows whose weights sum to at least ``need``
 with the least total; ties go to fewer rows, then to the lexicographically smallest ascending
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -51,30 +52,42 @@ def best_cover(weights: list[float], ids: list[int], need: float, max_items: int
     return best[0], list(best[2])
 
 
+_COVER = T.StructType([
+    T.StructField("chosen", T.ArrayType(T.LongType())),
+    T.StructField("chosen_total", T.DoubleType()),
+    T.StructField("covered", T.BooleanType()),
+])
+
+
+def _cover_udf(max_items: int):
+    @F.pandas_udf(_COVER)
+    def cover(ids: pd.Series, weights: pd.Series, need: pd.Series) -> pd.DataFrame:
+        out = [best_cover([float(w) for w in ws], [int(i) for i in ix], float(nd), max_items)
+               for ix, ws, nd in zip(ids, weights, need)]
+        return pd.DataFrame({
+            "chosen": [c for _, c in out],
+            "chosen_total": [float(t) for t, _ in out],
+            "covered": [bool(c) for _, c in out],
+        })
+
+    return cover
+
+
 def min_cover(df: DataFrame, keys: list[str], id_col: str, weight_col: str, need_col: str,
               max_items: int = 6) -> DataFrame:
     """One row per group: keys, need, chosen (array<bigint>), chosen_total (double), covered.
 
-    ``df`` holds the candidate rows of each group and the group's need on every row. Only the
-    columns the search needs are sent to Python.
+    ``df`` holds the candidate rows of each group and the group's need on every row. Each group
+    is first gathered into two arrays by a Spark aggregation (no shuffle when ``df`` is already
+    partitioned by ``keys``); the search then runs as a vectorised pandas UDF over Arrow batches
+    of groups, so there is no per-group Python overhead.
     """
-    schema = T.StructType(
-        [df.schema[k] for k in keys]
-        + [
-            T.StructField("need", T.DoubleType()),
-            T.StructField("chosen", T.ArrayType(T.LongType())),
-            T.StructField("chosen_total", T.DoubleType()),
-            T.StructField("covered", T.BooleanType()),
-        ]
+    groups = df.groupBy(*keys).agg(
+        F.first(need_col).alias("need"),
+        F.collect_list(id_col).alias("__ids"),
+        F.collect_list(weight_col).alias("__w"),
+    )
+    c = _cover_udf(max_items)(F.col("__ids"), F.col("__w"), F.col("need"))
+    return groups.select(*keys, "need", c.alias("__c")).select(
+        *keys, "need", "__c.chosen", "__c.chosen_total", "__c.covered"
     )
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        need = float(pdf[need_col].iloc[0])
-        total, chosen = best_cover(pdf[weight_col].astype(float).tolist(),
-                                   pdf[id_col].astype("int64").tolist(), need, max_items)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(need=need, chosen=chosen, chosen_total=float(total), covered=bool(chosen))
-        return pd.DataFrame([row])
-
-    slim = df.select(*keys, id_col, weight_col, need_col)
-    return slim.groupBy(*keys).applyInPandas(solve, schema)

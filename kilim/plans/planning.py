@@ -84,46 +84,83 @@ def program_tier_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- the plan
-def build_plan(programs: DataFrame, queue: DataFrame, max_programs: int = MAX_PROGRAMS) -> dict[str, DataFrame]:
-    """All stages of the plan: free, cands, tiers, cover, assignments, plan (unrounded hours)."""
-    free = free_time(queue).where(F.col("free_hours") > 0)
-    cands = candidate_programs(programs)
-    tiers = tier_backlog(cands).join(free.select(*LOOM, "free_hours"), LOOM)
-    tiers = tiers.withColumn("need", F.col("free_hours") - F.col("lower_hours")).withColumn(
-        "whole", F.col("tier_hours") < F.col("need")
-    )
-    tiers = tiers.withColumn(
-        "boundary_tier", F.min(F.when(~F.col("whole"), F.col("tier"))).over(Window.partitionBy(*LOOM))
-    )
-    whole_tiers = tiers.where(F.col("whole") & (F.col("boundary_tier").isNull() | (F.col("tier") < F.col("boundary_tier"))))
-    boundary = tiers.where(F.col("tier") == F.col("boundary_tier")).select(*LOOM, "tier", "need")
+PROGRAM_FIELDS = ["row_seq", "program", "hours", "fabric_cm", "path_def", "loom_width_cm", "length_cm",
+                  "lane1_cm", "lane2_cm", "lane3_cm"]
 
-    boundary_rows = cands.join(boundary, [*LOOM, "tier"])
-    cover = min_cover(boundary_rows, LOOM, "row_seq", "hours", "need", max_programs)
-    cover = cover.join(boundary.withColumnRenamed("tier", "boundary_tier").drop("need"), LOOM)
 
-    whole_rows = cands.join(whole_tiers.select(*LOOM, "tier"), [*LOOM, "tier"], "left_semi").withColumn(
-        "selection", F.lit("whole")
+def plan_rows(programs: DataFrame, queue: DataFrame, max_programs: int = MAX_PROGRAMS) -> DataFrame:
+    """Every program row of every loom with free time, marked with how the plan uses it.
+
+    The loom's first queue row gives its free time; the program rows of the loom (all of them,
+    also those never planned) are joined on, so one hash partitioning by (source_file, machine)
+    carries the tier windows, the grouped exact-cover stage and all later per-loom aggregates
+    without another shuffle. A loom without program rows keeps one row with null program fields.
+    Columns added: candidate, tier, tier_hours, need, selection ('whole', 'boundary' or NULL),
+    picked, chosen (the boundary cover's row_seq list) and covered_boundary.
+    """
+    free = free_time(queue).where(F.col("free_hours") > 0).select(*LOOM, "snapshot_date", "free_hours")
+    progs = programs.where(is_listed_loom("machine")).select(*LOOM, *PROGRAM_FIELDS)
+    rows = free.join(progs, LOOM, "left")
+    cand = F.coalesce(F.col("hours") >= 0, F.lit(False))
+    rows = rows.withColumn("candidate", cand).withColumn("tier", F.when(cand, F.coalesce("fabric_cm", F.lit(0.0))))
+    hours = F.when(F.col("candidate"), F.col("hours"))
+    rows = rows.withColumn("tier_hours", F.sum(hours).over(Window.partitionBy(*LOOM, "tier")))
+    upto = Window.partitionBy(*LOOM).orderBy(F.asc_nulls_first("tier")).rangeBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("need", F.col("free_hours") - (F.sum(hours).over(upto) - F.col("tier_hours")))
+    rows = rows.withColumn("whole", F.col("candidate") & (F.col("tier_hours") < F.col("need")))
+    rows = rows.withColumn(
+        "boundary_tier", F.min(F.when(F.col("candidate") & ~F.col("whole"), F.col("tier"))).over(Window.partitionBy(*LOOM))
     )
-    chosen = cover.select(*LOOM, F.explode("chosen").alias("row_seq"))
-    boundary_chosen = cands.join(chosen, [*LOOM, "row_seq"]).withColumn("selection", F.lit("boundary"))
-    picked = whole_rows.unionByName(boundary_chosen)
-    picked = picked.withColumn(
+    in_boundary = F.col("candidate") & (F.col("tier") == F.col("boundary_tier"))
+    cover = min_cover(rows.where(in_boundary), LOOM, "row_seq", "hours", "need", max_programs)
+    cover = cover.select(*LOOM, F.col("chosen"), F.col("covered").alias("covered_boundary"))
+    rows = rows.join(cover, LOOM, "left")
+    whole = F.col("whole") & (F.col("boundary_tier").isNull() | (F.col("tier") < F.col("boundary_tier")))
+    boundary = in_boundary & F.coalesce(F.array_contains("chosen", F.col("row_seq")), F.lit(False))
+    rows = rows.withColumn("selection", F.when(whole, "whole").when(boundary, "boundary"))
+    return rows.withColumn("picked", F.col("selection").isNotNull())
+
+
+def plan_outputs(rows: DataFrame) -> dict[str, DataFrame]:
+    """Plan, assignments, boundary covers and area KPI (all unrounded) from ``plan_rows``."""
+    picked = rows.where(F.col("picked"))
+    assignments = picked.withColumn(
         "position", F.row_number().over(Window.partitionBy(*LOOM).orderBy("hours", "tier", "row_seq")).cast("int")
     )
-
-    per_loom = picked.groupBy(*LOOM).agg(
-        F.sum("hours").alias("allocated_hours"),
-        F.count(F.lit(1)).cast("int").alias("n_programs"),
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "program"))), lambda s: s["program"]).alias("programs"),
-    )
-    plan = free.select(*LOOM, "snapshot_date", "free_hours").join(per_loom, LOOM, "left").select(
-        *LOOM, "snapshot_date", "free_hours",
-        F.coalesce("allocated_hours", F.lit(0.0)).alias("allocated_hours"),
-        F.coalesce("n_programs", F.lit(0)).alias("n_programs"),
-        F.coalesce("programs", F.array().cast("array<string>")).alias("programs"),
+    pick = F.col("picked")
+    plan = rows.groupBy(*LOOM).agg(
+        F.first("snapshot_date").alias("snapshot_date"),
+        F.first("free_hours").alias("free_hours"),
+        F.coalesce(F.sum(F.when(pick, F.col("hours"))), F.lit(0.0)).alias("allocated_hours"),
+        F.count_if(pick).cast("int").alias("n_programs"),
+        F.transform(
+            F.array_sort(F.collect_list(F.when(pick, F.struct("hours", "tier", "row_seq", "program")))),
+            lambda s: s["program"],
+        ).alias("programs"),
+        F.sum(F.when(F.col("candidate"), F.col("hours"))).alias("backlog_hours"),
     ).withColumn("covered", F.col("allocated_hours") >= F.col("free_hours"))
-    return {"free": free, "cands": cands, "tiers": tiers, "cover": cover, "assignments": picked, "plan": plan}
+    in_boundary = F.col("candidate") & (F.col("tier") == F.col("boundary_tier"))
+    cover = rows.where(in_boundary).groupBy(*LOOM).agg(
+        F.first("tier").alias("boundary_tier"), F.first("need").alias("need"), F.first("chosen").alias("chosen"),
+        F.coalesce(F.sum(F.when(pick, F.col("hours"))), F.lit(0.0)).alias("chosen_total"),
+        F.first("covered_boundary").alias("covered"),
+    )
+    ids = F.collect_set(F.when(pick, F.col("program"))).over(Window.partitionBy(*LOOM))
+    kpi_rows = rows.withColumn("__ids", ids).where(
+        F.array_contains("__ids", F.col("program")) & F.col("loom_width_cm").isNotNull()
+        & F.col("length_cm").isNotNull() & F.col("fabric_cm").isNotNull()
+    )
+    kpi = with_program_area(kpi_rows).groupBy(*LOOM).agg(
+        F.first("snapshot_date").alias("snapshot_date"),
+        F.sum("gross_m2").alias("gross_m2"),
+        F.when(F.count_if(F.col("fabric_m2").isNull()) == 0, F.sum("fabric_m2")).alias("fabric_m2"),
+    ).where(F.col("gross_m2") != 0).withColumn("fabric_pct", F.lit(100.0) * F.col("fabric_m2") / F.col("gross_m2"))
+    return {"plan": plan, "assignments": assignments, "cover": cover, "kpi": kpi}
+
+
+def build_plan(programs: DataFrame, queue: DataFrame, max_programs: int = MAX_PROGRAMS) -> dict[str, DataFrame]:
+    """All plan outputs (unrounded hours) from the two workbook sheets."""
+    return plan_outputs(plan_rows(programs, queue, max_programs))
 
 
 def _plan(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -159,9 +196,7 @@ def boundary_min_cover(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def plan_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Looms whose plan leaves free hours unfilled, with the shortfall and the reason."""
-    p = _plan(spark, base_dir)
-    totals = p["cands"].groupBy(*LOOM).agg(F.sum("hours").alias("backlog_hours"))
-    gaps = p["plan"].where(~F.col("covered")).join(totals, LOOM, "left")
+    gaps = _plan(spark, base_dir)["plan"].where(~F.col("covered"))
     reason = (
         F.when(F.col("backlog_hours").isNull(), "no programs")
         .when(F.col("backlog_hours") < F.col("free_hours"), "short backlog")
@@ -209,25 +244,26 @@ def rounded_kpi(kpi: DataFrame) -> DataFrame:
 
 def loom_area_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per planned loom and workbook: gross woven area, fabric area and fabric share."""
-    programs = read_table(spark, base_dir, "loom_programs")
-    p = build_plan(programs, read_table(spark, base_dir, "loom_queue"))
-    return rounded_kpi(area_kpi(programs, p["assignments"]))
+    return rounded_kpi(_plan(spark, base_dir)["kpi"])
 
 
 def run_production_planning(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """The planning job: write the plan and the area KPI tables partitioned by snapshot_date.
+    """The planning job: write the plan, its assignments and the area KPI, partitioned by snapshot_date.
 
-    A rerun of a snapshot replaces its partitions (dynamic overwrite). The KPI is computed from
-    the plan assignments as written, so both tables describe the same plan.
+    The marked program rows are checkpointed once to the shared folder, so the plan and the KPI
+    are derived from the same plan without recomputing the cover search. A rerun of a snapshot
+    replaces its partitions (dynamic overwrite).
     """
-    programs = read_table(spark, base_dir, "loom_programs")
-    p = build_plan(programs, read_table(spark, base_dir, "loom_queue"))
+    from kilim.session import shared_root
+
+    shared_root(spark)
+    rows = plan_rows(read_table(spark, base_dir, "loom_programs"), read_table(spark, base_dir, "loom_queue")).checkpoint()
+    p = plan_outputs(rows)
     paths = {k: os.path.join(out_dir, k) for k in ("plan", "assignments", "loom_area_kpi")}
-    write_partitioned(p["assignments"].withColumn("snapshot_date", snapshot_date("source_file")),
-                      paths["assignments"], "snapshot_date")
     write_partitioned(rounded_plan(p["plan"]), paths["plan"], "snapshot_date")
-    written = spark.read.parquet(paths["assignments"])
-    write_partitioned(rounded_kpi(area_kpi(programs, written)), paths["loom_area_kpi"], "snapshot_date")
+    write_partitioned(p["assignments"].select(
+        *LOOM, "snapshot_date", "row_seq", "program", "hours", "tier", "selection", "position"), paths["assignments"], "snapshot_date")
+    write_partitioned(rounded_kpi(p["kpi"]), paths["loom_area_kpi"], "snapshot_date")
     return paths
 
 
@@ -248,8 +284,7 @@ def machine_plan_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def plant_daily_plan_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per plant and day: planned looms, free, allocated and idle hours, and area KPI totals."""
-    programs = read_table(spark, base_dir, "loom_programs")
-    p = build_plan(programs, read_table(spark, base_dir, "loom_queue"))
+    p = _plan(spark, base_dir)
     key = ["plant", "snapshot_date"]
     plan = p["plan"].withColumn("plant", plant_of("source_file")).groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_looms"),
@@ -258,7 +293,7 @@ def plant_daily_plan_kpi(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~F.col("covered")).alias("n_uncovered"),
     )
     known = F.col("fabric_m2").isNotNull()
-    kpi = area_kpi(programs, p["assignments"]).withColumn("plant", plant_of("source_file")).groupBy(*key).agg(
+    kpi = p["kpi"].withColumn("plant", plant_of("source_file")).groupBy(*key).agg(
         F.sum("gross_m2").alias("gross_m2"),
         F.sum(F.when(known, F.col("fabric_m2"))).alias("fabric_m2"),
         F.count_if(~known).alias("kpi_null_looms"),
