@@ -19,6 +19,7 @@ from kilim.functions.text import clean_collection
 from kilim.operators.duplicates import repeated_groups
 from kilim.operators.profile import profile_table
 from kilim.operators.trend import densify, trend_table
+from kilim.session import materialize
 from kilim.sources.tables import read_table
 
 EXCLUDED_MONTHS = ("2025-01-01",)  # partial month at the end of the export
@@ -187,8 +188,12 @@ def _last_known(col: str) -> F.Column:
     return F.max_by(F.col(col), F.when(F.col(col).isNotNull(), F.col("line_no")))
 
 
-def month_panel(clean: DataFrame) -> DataFrame:
-    """Dense item x month panel: target, quantity, attributes carried across months, n_lines."""
+def monthly_facts(clean: DataFrame) -> DataFrame:
+    """Per (item, month) with kept lines: net target, line count and last known attributes.
+
+    Materialised once, because the panel's spine (items, month range) and the panel itself
+    both read it.
+    """
     per = clean.groupBy("item", "month").agg(
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("target"),
         F.count(F.lit(1)).alias("n_lines"),
@@ -196,8 +201,13 @@ def month_panel(clean: DataFrame) -> DataFrame:
         _last_known("design").alias("design"),
         _last_known("size").alias("size"),
     )
-    bounds = clean.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    spine = clean.select("item").distinct().crossJoin(F.broadcast(bounds)).select(
+    return materialize(per)
+
+
+def panel_from_facts(per: DataFrame) -> DataFrame:
+    """Dense panel from ``monthly_facts``: every item in every month of the global month range."""
+    bounds = per.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    spine = per.select("item").distinct().crossJoin(F.broadcast(bounds)).select(
         "item", F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month")
     )
     panel = spine.join(per, ["item", "month"], "left")
@@ -212,6 +222,24 @@ def month_panel(clean: DataFrame) -> DataFrame:
     )
 
 
+def month_panel(clean: DataFrame) -> DataFrame:
+    """Dense item x month panel: target, quantity, attributes carried across months, n_lines."""
+    return panel_from_facts(monthly_facts(clean))
+
+
+def panel_bounds(panel: DataFrame) -> DataFrame:
+    """period_bounds computed from a panel (same values, without re-reading the lines)."""
+    b = panel.agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count_distinct(F.when(F.col("n_lines") > 0, F.col("month"))).alias("n_observed_months"),
+    )
+    return b.select(
+        "first_month", "last_month", F.add_months("last_month", 1).alias("next_month"),
+        (F.months_between("last_month", "first_month").cast("int") + 1).alias("n_months"),
+        "n_observed_months",
+    )
+
+
 def item_month_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense item-by-month panel with net and positive sales and carried attributes."""
     return month_panel(clean_lines(read_table(spark, base_dir, "sales_ledger")))
@@ -232,8 +260,8 @@ def recent_months_matrix(panel: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def design_recent_months_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Design x month matrix of positive sales for the three months before the newest, with the mean."""
-    clean = clean_lines(read_table(spark, base_dir, "sales_ledger"))
-    return recent_months_matrix(month_panel(clean), period_bounds(clean))
+    panel = materialize(item_month_panel(spark, base_dir))
+    return recent_months_matrix(panel, panel_bounds(panel))
 
 
 def trailing_collection_mean(panel: DataFrame, n: int = 3) -> DataFrame:
@@ -326,7 +354,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation matrix of the panel target and its lag features."""
-    panel = item_month_panel(spark, base_dir)
+    panel = materialize(item_month_panel(spark, base_dir))
     lags = calendar_lags(panel).join(panel.select("item", "month", "target"), ["item", "month"])
     return correlation_matrix(lags, ["target", "item_lag1", "item_lag2", "item_lag3", "design_lag1", "design_lag2", "design_lag3"])
 
@@ -414,15 +442,17 @@ def ledger_sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- the feature panel
-def feature_panel(ledger: DataFrame) -> DataFrame:
+def feature_panel(ledger: DataFrame, panel: DataFrame | None = None) -> DataFrame:
     """Raw ledger to the dense item-month panel with target and the fifteen model features.
 
     Monthly price and cost ratio are sums of the lines' scaled price and cost ratio in months
-    with positive sales, else 0. Rows need a design and a size (a forecast series).
+    with positive sales, else 0. Rows need a design and a size (a forecast series). The panel
+    is materialised once (pass it in to share it) and every feature is joined onto it.
     """
     clean = clean_lines(ledger)
-    panel = month_panel(clean)
-    bounds = period_bounds(clean)
+    if panel is None:
+        panel = materialize(month_panel(clean))
+    bounds = panel_bounds(panel)
     prices = price_features(clean).groupBy("item", "month").agg(
         F.sum("price_scaled").alias("price_sum"), F.sum("cost_ratio").alias("cost_sum")
     )
@@ -431,7 +461,7 @@ def feature_panel(ledger: DataFrame) -> DataFrame:
     trailing = trailing_collection_mean(panel).select("collection", "month", "collection_mean")
     p = panel.where(F.col("design").isNotNull() & F.col("size").isNotNull())
     p = p.join(prices, ["item", "month"], "left").join(lags.drop("design"), ["item", "month"], "left")
-    p = p.join(recent, "design", "left").join(trailing, ["collection", "month"], "left")
+    p = p.join(F.broadcast(recent), "design", "left").join(trailing, ["collection", "month"], "left")
     active = F.col("target") > 0
     season = season_of(F.month("month"))
     return p.select(
@@ -475,7 +505,8 @@ def next_month_rows(features: DataFrame, bounds: DataFrame) -> DataFrame:
 def next_month_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (size, design) series, the feature row used to forecast the month after the last month."""
     ledger = read_table(spark, base_dir, "sales_ledger")
-    rows = next_month_rows(feature_panel(ledger), period_bounds(clean_lines(ledger)))
+    panel = materialize(month_panel(clean_lines(ledger)))
+    rows = next_month_rows(feature_panel(ledger, panel), panel_bounds(panel))
     return rows.select(*SERIES, "item", "collection", "source_month", "next_month", "target", *FEATURES)
 
 

@@ -47,3 +47,13 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         path = f"{path}-{uuid.uuid4().hex[:12]}"
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate feeds several branches of a job, so its inputs are read once;
+    a lost executor re-reads the checkpoint instead of recomputing the whole lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
