@@ -19,7 +19,7 @@ from kilim.functions.text import clean_collection
 from kilim.operators.duplicates import repeated_groups
 from kilim.operators.profile import profile_table
 from kilim.operators.trend import densify, trend_table
-from kilim.session import materialize
+from kilim.session import materialize, spread
 from kilim.sources.tables import read_table
 
 EXCLUDED_MONTHS = ("2025-01-01",)  # partial month at the end of the export
@@ -45,7 +45,7 @@ def size_length(size) -> F.Column:
 
 def parsed_lines(ledger: DataFrame, excluded_months=EXCLUDED_MONTHS) -> DataFrame:
     """Every ledger line with sale_date, length_cm and the first rejection reason (NULL if kept)."""
-    df = ledger.withColumn("sale_date", parse_ledger_period("period")).withColumn("length_cm", size_length("size"))
+    df = spread(ledger).withColumn("sale_date", parse_ledger_period("period")).withColumn("length_cm", size_length("size"))
     excluded = [F.lit(m).cast("date") for m in excluded_months]
     reason = (
         F.when(F.col("sale_date").isNull(), "bad_period")
@@ -128,9 +128,10 @@ def price_features(clean: DataFrame, bounds=PRICE_BOUNDS) -> DataFrame:
         F.coalesce("usd_raw", "m_usd").alias("amount_usd"),
         F.coalesce("cost_raw", "m_cost").alias("cost"),
     )
-    df = df.withColumn("price", clip(signed_divide("amount", "area_m2"), *bounds)).withColumn(
-        "cost_ratio", F.try_divide("cost", "amount_usd")
-    )
+    # The quotient gets its own column so the clip's branches reference it instead of
+    # repeating the division expression.
+    df = df.withColumn("__q", signed_divide("amount", "area_m2")).withColumn("price", clip("__q", *bounds)).drop("__q")
+    df = df.withColumn("cost_ratio", F.try_divide("cost", "amount_usd"))
     rng = df.agg(F.min("price").alias("p_lo"), F.max("price").alias("p_hi"))
     df = df.crossJoin(F.broadcast(rng)).withColumn(
         "price_scaled",
@@ -442,16 +443,25 @@ def ledger_sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- the feature panel
-def feature_panel(ledger: DataFrame, panel: DataFrame | None = None) -> DataFrame:
+PANEL_LINE_COLUMNS = ["line_no", "item", "design", "size", "collection", "month", "quantity",
+                      "amount", "area_m2", "amount_usd", "cost"]
+
+
+def feature_inputs(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines, panel): the kept lines' needed columns parsed once, and the dense panel, both
+    materialised so the feature branches read them instead of re-parsing the ledger."""
+    lines = materialize(clean_lines(ledger).select(*PANEL_LINE_COLUMNS))
+    return lines, materialize(month_panel(lines))
+
+
+def feature_panel(ledger: DataFrame, inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Raw ledger to the dense item-month panel with target and the fifteen model features.
 
     Monthly price and cost ratio are sums of the lines' scaled price and cost ratio in months
-    with positive sales, else 0. Rows need a design and a size (a forecast series). The panel
-    is materialised once (pass it in to share it) and every feature is joined onto it.
+    with positive sales, else 0. Rows need a design and a size (a forecast series). Every
+    feature is joined onto the materialised panel of ``feature_inputs``.
     """
-    clean = clean_lines(ledger)
-    if panel is None:
-        panel = materialize(month_panel(clean))
+    clean, panel = inputs or feature_inputs(ledger)
     bounds = panel_bounds(panel)
     prices = price_features(clean).groupBy("item", "month").agg(
         F.sum("price_scaled").alias("price_sum"), F.sum("cost_ratio").alias("cost_sum")
@@ -505,8 +515,8 @@ def next_month_rows(features: DataFrame, bounds: DataFrame) -> DataFrame:
 def next_month_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per (size, design) series, the feature row used to forecast the month after the last month."""
     ledger = read_table(spark, base_dir, "sales_ledger")
-    panel = materialize(month_panel(clean_lines(ledger)))
-    rows = next_month_rows(feature_panel(ledger, panel), panel_bounds(panel))
+    inputs = feature_inputs(ledger)
+    rows = next_month_rows(feature_panel(ledger, inputs), panel_bounds(inputs[1]))
     return rows.select(*SERIES, "item", "collection", "source_month", "next_month", "target", *FEATURES)
 
 

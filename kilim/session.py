@@ -49,11 +49,28 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return path
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in the shared folder.
+def materialize(df, name: str = "stage"):
+    """Compute ``df`` once as a Parquet table in the shared folder and read it back.
 
-    Used where one intermediate feeds several branches of a job, so its inputs are read once;
-    a lost executor re-reads the checkpoint instead of recomputing the whole lineage.
+    Used where one intermediate feeds several branches of a job, so its inputs are read and
+    parsed once. The written table also cuts the lineage: a lost executor re-reads it instead
+    of recomputing everything before it. (An RDD checkpoint would compute the rows twice,
+    once to count and once to save, unless they were also cached.)
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_path(spark, "stages", name, unique=True)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when its source gave fewer partitions.
+
+    An unsplittable input (one small file, one row group) arrives as one or two partitions;
+    CPU-heavy row parsing after it would then run in one task. Large inputs already have more
+    partitions than cores and pass through unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
