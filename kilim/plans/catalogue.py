@@ -91,7 +91,6 @@ def diff_against_baseline(clean: DataFrame, keys=("item_key",), columns=VALUE_CO
     clean = clean.crossJoin(F.broadcast(first))
     base = clean.where(F.col("export_file") == F.col("b")).select(*keys, *[F.col(c).alias(f"old_{c}") for c in columns])
     other = clean.where(F.col("export_file") != F.col("b")).select("export_file", *keys, *[F.col(c).alias(f"new_{c}") for c in columns])
-    files = other.select("export_file").distinct()
 
     both = other.join(base, keys, "inner")
     cells = F.array(*[
@@ -104,7 +103,13 @@ def diff_against_baseline(clean: DataFrame, keys=("item_key",), columns=VALUE_CO
     )
     nulls = [F.lit(None).cast("string").alias(n) for n in ("column_name", "old_value", "new_value")]
     added = other.join(base, keys, "left_anti").select("export_file", *keys, F.lit("added").alias("change"), *nulls)
-    removed = files.crossJoin(base.select(*keys)).join(other.select("export_file", *keys), ["export_file", *keys], "left_anti")
+    # Removed: for each baseline key, the later exports that do not list it. The list of export
+    # files is one broadcast row (bounded by the number of exports); presence is grouped per key.
+    all_files = F.broadcast(other.agg(F.array_sort(F.collect_set("export_file")).alias("__all")))
+    present = other.groupBy(*keys).agg(F.collect_set("export_file").alias("__in"))
+    removed = base.select(*keys).join(present, keys, "left").crossJoin(all_files).select(
+        *keys, F.explode(F.array_except("__all", F.coalesce("__in", F.array().cast("array<string>")))).alias("export_file")
+    )
     removed = removed.select("export_file", *keys, F.lit("removed").alias("change"), *nulls)
     return changed.unionByName(added).unionByName(removed)
 
@@ -130,20 +135,18 @@ def catalogue_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def current_master(clean: DataFrame) -> DataFrame:
     """Item master after all exports, computed in one pass (the batch form of the merge)."""
     files = clean.select("export_date").distinct()
-    latest = files.agg(F.max("export_date").alias("latest"))
     vals = [c for c in VALUE_COLUMNS + ["updated_at"]]
     m = clean.groupBy("item_key").agg(
         F.max_by(F.struct(*vals), "export_date").alias("v"),
         F.min("export_date").alias("first_seen"), F.max("export_date").alias("last_seen"),
         F.count(F.lit(1)).alias("n_exports"),
     ).select("item_key", "v.*", "first_seen", "last_seen", "n_exports")
-    m = m.crossJoin(F.broadcast(latest)).withColumn("is_deleted", F.col("last_seen") < F.col("latest"))
-    after = m.join(F.broadcast(files), F.col("export_date") > F.col("last_seen"), "left").groupBy("item_key").agg(
-        F.min("export_date").alias("deleted_on")
-    )
-    return m.join(after, "item_key").drop("latest").select(
-        "item_key", *vals, "first_seen", "last_seen", "n_exports", "is_deleted", "deleted_on"
-    )
+    # Export dates as one sorted broadcast array (bounded by the number of exports): the first
+    # date after last_seen is the soft-delete date.
+    dates = F.broadcast(files.agg(F.array_sort(F.collect_list("export_date")).alias("__dates")))
+    m = m.crossJoin(dates).withColumn("is_deleted", F.col("last_seen") < F.array_max("__dates"))
+    m = m.withColumn("deleted_on", F.get(F.filter("__dates", lambda d: d > F.col("last_seen")), 0))
+    return m.select("item_key", *vals, "first_seen", "last_seen", "n_exports", "is_deleted", "deleted_on")
 
 
 def catalogue_fuzzy_names(spark: SparkSession, base_dir: str, min_score: int = 90) -> DataFrame:

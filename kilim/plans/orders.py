@@ -20,6 +20,7 @@ from kilim.operators.fuzzy import normal_form, similar_pairs
 from kilim.operators.profile import profile_table
 from kilim.operators.trend import densify, trend_table
 from kilim.operators.quantiles import approx_quantiles, assign_tiers, weighted_quantiles
+from kilim.session import materialize
 from kilim.sources.sinks import write_csv
 from kilim.sources.tables import read_table
 
@@ -73,7 +74,8 @@ def tier_customers(totals: DataFrame, approx_rows: DataFrame | None = None) -> D
 def enrich(orders: DataFrame) -> DataFrame:
     """The enriched extract: one row per kept input line, repeated lines included."""
     kept = kept_lines(orders)
-    tiers = tier_customers(customer_totals(kept))
+    # Customer totals feed the quantile edges (several passes) and the tier join: stage them once.
+    tiers = tier_customers(materialize(customer_totals(kept), "customer_totals"))
     return kept.join(tiers, "customer_id").select(*ENRICHED_COLUMNS)
 
 

@@ -127,3 +127,76 @@ QUERIES = {
     "snapshot_file_dates": SNAPSHOT_FILE_DATES,
     "catalogue_audit_summary": CATALOGUE_AUDIT_SUMMARY,
 }
+
+LOOM_FREE_HOURS = f"""
+    WITH heads AS (
+        SELECT source_file, machine, queue_end FROM (
+            SELECT *, row_number() OVER (PARTITION BY source_file, machine ORDER BY row_seq) AS rn
+            FROM loom_queue WHERE {_LISTED}) WHERE rn = 1),
+    parsed AS (
+        SELECT source_file, machine,
+               try_strptime(regexp_extract(source_file, 'LoomAlloc(.{{8}})', 1), '%Y%m%d')::DATE AS snapshot_date,
+               COALESCE(try_strptime(trim(queue_end), '%d.%m.%Y %H:%M:%S'), try_strptime(trim(queue_end), '%d.%m.%Y %H:%M'))
+                   AS queue_end_at
+        FROM heads),
+    f AS (
+        SELECT *, CAST(snapshot_date + INTERVAL 1 DAY + INTERVAL 9 HOUR AS TIMESTAMP) AS deadline FROM parsed)
+    SELECT source_file, machine, snapshot_date, queue_end_at, deadline,
+           round_even(epoch_us(deadline - queue_end_at) / 3600000000.0, 2) AS free_hours,
+           epoch_us(deadline - queue_end_at) > 0 AS has_free
+    FROM f
+"""
+
+ORDER_DUPLICATE_AUDIT = """
+    WITH d AS (SELECT row_id FROM store_orders GROUP BY row_id HAVING COUNT(*) >= 2)
+    SELECT s.row_id, COUNT(*) AS n_copies, COUNT(DISTINCT s) = 1 AS identical, MIN(order_id) AS order_id
+    FROM store_orders s JOIN d USING (row_id) GROUP BY s.row_id
+"""
+
+_ORDER_COLUMNS = [("row_id", "bigint"), ("order_id", "string"), ("order_date", "string"), ("ship_date", "string"),
+                  ("ship_mode", "string"), ("customer_id", "string"), ("customer_name", "string"), ("segment", "string"),
+                  ("country", "string"), ("city", "string"), ("state", "string"), ("postal_code", "string"),
+                  ("region", "string"), ("product_id", "string"), ("category", "string"), ("sub_category", "string"),
+                  ("product_name", "string"), ("sales", "double"), ("quantity", "int"), ("discount", "double")]
+
+ORDER_COLUMN_PROFILE = "\n    UNION ALL\n".join(
+    f"""    SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, COUNT({c}) AS non_null,
+           COUNT(*) - COUNT({c}) AS nulls, COUNT(DISTINCT {c}) AS n_distinct FROM store_orders"""
+    for i, (c, t) in enumerate(_ORDER_COLUMNS)
+)
+
+LOOM_QUEUE_AUDIT = f"""
+    WITH r AS (
+        SELECT source_file, COUNT(*) AS n_rows, COUNT(*) FILTER (WHERE machine IS NULL OR NOT ({_LISTED})) AS n_offlist_rows
+        FROM loom_queue GROUP BY 1),
+    f AS ({LOOM_FREE_HOURS}),
+    g AS (
+        SELECT source_file, COUNT(*) AS n_listed_looms, COUNT(*) FILTER (WHERE free_hours IS NULL) AS n_no_end,
+               COUNT(*) FILTER (WHERE epoch_us(deadline - queue_end_at) <= 0) AS n_past_deadline,
+               COUNT(*) FILTER (WHERE epoch_us(deadline - queue_end_at) > 0) AS n_free
+        FROM f GROUP BY 1)
+    SELECT r.source_file, n_rows, n_offlist_rows, COALESCE(n_listed_looms, 0) AS n_listed_looms,
+           35 - COALESCE(n_listed_looms, 0) AS n_missing_looms, COALESCE(n_no_end, 0) AS n_no_end,
+           COALESCE(n_past_deadline, 0) AS n_past_deadline, COALESCE(n_free, 0) AS n_free
+    FROM r LEFT JOIN g USING (source_file)
+"""
+
+QUERIES.update({
+    "loom_free_hours": LOOM_FREE_HOURS,
+    "order_duplicate_audit": ORDER_DUPLICATE_AUDIT,
+    "order_column_profile": ORDER_COLUMN_PROFILE,
+    "loom_queue_audit": LOOM_QUEUE_AUDIT,
+})
+
+_LEDGER_COLUMNS = [("line_no", "bigint"), ("source_file", "string"), ("period", "string"), ("item", "string"),
+                   ("counterparty", "string"), ("collection", "string"), ("warehouse", "string"), ("design", "string"),
+                   ("size", "string"), ("pieces", "double"), ("metres", "string"), ("area_m2", "string"),
+                   ("amount", "string"), ("amount_usd", "string"), ("cost", "string"), ("comment", "string")]
+
+LEDGER_COLUMN_PROFILE = "\n    UNION ALL\n".join(
+    f"""    SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, COUNT({c}) AS non_null,
+           COUNT(*) - COUNT({c}) AS nulls, COUNT(DISTINCT {c}) AS n_distinct FROM sales_ledger"""
+    for i, (c, t) in enumerate(_LEDGER_COLUMNS)
+)
+
+QUERIES["ledger_column_profile"] = LEDGER_COLUMN_PROFILE

@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from kilim.plans import catalogue, orders, planning
+from kilim.plans import catalogue, ledger, orders, planning
 from kilim.plans.reference_sql import QUERIES
 from tests.conftest import assert_same_rows
 
@@ -19,6 +19,11 @@ JOBS = {
     "program_fabric_area": planning.program_fabric_area,
     "snapshot_file_dates": planning.snapshot_file_dates,
     "catalogue_audit_summary": catalogue.catalogue_audit_summary,
+    "loom_free_hours": planning.loom_free_hours,
+    "order_duplicate_audit": orders.order_duplicate_audit,
+    "order_column_profile": orders.order_column_profile,
+    "loom_queue_audit": planning.loom_queue_audit,
+    "ledger_column_profile": ledger.ledger_column_profile,
 }
 
 
