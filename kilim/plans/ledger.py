@@ -108,12 +108,14 @@ def collection_label_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- price features
-def price_features(clean: DataFrame, bounds=PRICE_BOUNDS) -> DataFrame:
+def price_features(clean: DataFrame, bounds=PRICE_BOUNDS, stats_before: str | None = None) -> DataFrame:
     """Parsed revenue, imputed area/USD/cost, clipped and min-max scaled price, cost ratio.
 
     The two global statistics (column means, then price range) are one-row aggregates that are
-    broadcast back to the lines.
+    broadcast back to the lines. With ``stats_before`` (a month) both are taken from the lines of
+    earlier months only, so later months cannot shape the features of training rows.
     """
+    in_stats = F.lit(True) if stats_before is None else F.col("month") < F.lit(stats_before).cast("date")
     df = clean.select(
         "line_no", "item", "month", "quantity",
         locale_number("amount").alias("amount"),
@@ -121,7 +123,7 @@ def price_features(clean: DataFrame, bounds=PRICE_BOUNDS) -> DataFrame:
         plain_decimal("amount_usd").alias("usd_raw"),
         plain_decimal("cost").alias("cost_raw"),
     )
-    means = df.agg(F.avg("area_raw").alias("m_area"), F.avg("usd_raw").alias("m_usd"), F.avg("cost_raw").alias("m_cost"))
+    means = df.where(in_stats).agg(F.avg("area_raw").alias("m_area"), F.avg("usd_raw").alias("m_usd"), F.avg("cost_raw").alias("m_cost"))
     df = df.crossJoin(F.broadcast(means)).select(
         "line_no", "item", "month", "quantity", "amount",
         F.coalesce("area_raw", "m_area").alias("area_m2"),
@@ -132,7 +134,7 @@ def price_features(clean: DataFrame, bounds=PRICE_BOUNDS) -> DataFrame:
     # repeating the division expression.
     df = df.withColumn("__q", signed_divide("amount", "area_m2")).withColumn("price", clip("__q", *bounds)).drop("__q")
     df = df.withColumn("cost_ratio", F.try_divide("cost", "amount_usd"))
-    rng = df.agg(F.min("price").alias("p_lo"), F.max("price").alias("p_hi"))
+    rng = df.where(in_stats).agg(F.min("price").alias("p_lo"), F.max("price").alias("p_hi"))
     df = df.crossJoin(F.broadcast(rng)).withColumn(
         "price_scaled",
         F.when(F.col("price").isNull(), F.lit(None).cast("double"))
@@ -454,16 +456,18 @@ def feature_inputs(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, materialize(month_panel(lines))
 
 
-def feature_panel(ledger: DataFrame, inputs: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+def feature_panel(ledger: DataFrame, inputs: tuple[DataFrame, DataFrame] | None = None,
+                  stats_before: str | None = None) -> DataFrame:
     """Raw ledger to the dense item-month panel with target and the fifteen model features.
 
     Monthly price and cost ratio are sums of the lines' scaled price and cost ratio in months
     with positive sales, else 0. Rows need a design and a size (a forecast series). Every
-    feature is joined onto the materialised panel of ``feature_inputs``.
+    feature is joined onto the materialised panel of ``feature_inputs``. ``stats_before``
+    restricts the price statistics to earlier months (see ``price_features``).
     """
     clean, panel = inputs or feature_inputs(ledger)
     bounds = panel_bounds(panel)
-    prices = price_features(clean).groupBy("item", "month").agg(
+    prices = price_features(clean, stats_before=stats_before).groupBy("item", "month").agg(
         F.sum("price_scaled").alias("price_sum"), F.sum("cost_ratio").alias("cost_sum")
     )
     lags = calendar_lags(panel)
