@@ -336,7 +336,10 @@ def loom_queue_audit(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("free_hours") > 0).alias("n_free"),
     )
     out = rows.join(f, "source_file", "left")
-    z = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+
+    def z(c):
+        return F.coalesce(c, F.lit(0)).cast("bigint")
+
     return out.select(
         "source_file", "n_rows", "n_offlist_rows", z("n_listed_looms").alias("n_listed_looms"),
         (F.lit(len(LISTED_LOOMS)) - z("n_listed_looms")).cast("bigint").alias("n_missing_looms"),

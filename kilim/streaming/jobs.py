@@ -150,7 +150,10 @@ class WorkbookPlanner:
             return
         from kilim.sources.tables import LOOM_PROGRAMS, LOOM_QUEUE
 
-        stage = lambda s: os.path.join(self.root, "stage", s)
+
+        def stage(sheet):
+            return os.path.join(self.root, "stage", sheet)
+
         for sheet, schema in ((PROGRAM_SHEET, LOOM_PROGRAMS), (QUEUE_SHEET, LOOM_QUEUE)):
             part = batch.where(F.col("sheet") == sheet).select(*schema.fieldNames())
             part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(stage(sheet))

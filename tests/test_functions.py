@@ -1,6 +1,5 @@
 """Column expressions on small hand-made rows, including odd ones."""
 
-from pyspark.sql import functions as F
 
 from kilim.functions.area import fabric_area, lane_count
 from kilim.functions.numbers import clip, locale_number, plain_decimal, signed_divide

@@ -6,7 +6,6 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from kilim.plans.catalogue import clean_catalogue, current_master
