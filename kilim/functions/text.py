@@ -76,5 +76,10 @@ LISTED_LOOMS = tuple(f"T{i:02d}" for i in range(1, 36))
 
 
 def is_listed_loom(machine: Column | str, looms=LISTED_LOOMS) -> Column:
-    """True when the machine text is exactly one of the listed looms (T01..T35)."""
-    return F.coalesce(col_(machine).isin(list(looms)), F.lit(False))
+    """True when the machine text is exactly one of the listed looms (T01..T35); never NULL."""
+    return F.coalesce(listed_loom_filter(machine, looms), F.lit(False))
+
+
+def listed_loom_filter(machine: Column | str, looms=LISTED_LOOMS) -> Column:
+    """The same test as a plain IN list, for ``where``: the scan can push it down to Parquet."""
+    return col_(machine).isin(list(looms))

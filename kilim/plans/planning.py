@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kilim.functions.area import fabric_area, gross_area, lane_count
 from kilim.functions.dates import deadline_at, hours_between, parse_queue_end, snapshot_date
 from kilim.functions.numbers import round2
-from kilim.functions.text import LISTED_LOOMS, is_listed_loom, plant_of, trim_unicode
+from kilim.functions.text import LISTED_LOOMS, is_listed_loom, listed_loom_filter, plant_of, trim_unicode
 from kilim.operators.cover import min_cover
 from kilim.sources.sinks import write_partitioned
 from kilim.sources.tables import read_table
@@ -33,7 +33,7 @@ MAX_PROGRAMS = 6
 # ---------------------------------------------------------------- free time
 def queue_heads(queue: DataFrame, looms=LISTED_LOOMS) -> DataFrame:
     """Each listed loom's queue row with the lowest row_seq, per workbook."""
-    listed = queue.where(is_listed_loom("machine", looms))
+    listed = queue.where(listed_loom_filter("machine", looms))
     return listed.groupBy(*LOOM).agg(F.min_by("queue_end", "row_seq").alias("queue_end"))
 
 
@@ -61,7 +61,7 @@ def loom_free_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- backlog
 def candidate_programs(programs: DataFrame, looms=LISTED_LOOMS) -> DataFrame:
     """Program rows of listed looms with known, non-negative hours; tier = fabric_cm, missing as 0."""
-    return programs.where(is_listed_loom("machine", looms) & (F.col("hours") >= 0)).select(
+    return programs.where(listed_loom_filter("machine", looms) & (F.col("hours") >= 0)).select(
         *LOOM, "row_seq", "program", "hours", F.coalesce("fabric_cm", F.lit(0.0)).alias("tier")
     )
 
@@ -99,7 +99,7 @@ def plan_rows(programs: DataFrame, queue: DataFrame, max_programs: int = MAX_PRO
     picked, chosen (the boundary cover's row_seq list) and covered_boundary.
     """
     free = free_time(queue).where(F.col("free_hours") > 0).select(*LOOM, "snapshot_date", "free_hours")
-    progs = programs.where(is_listed_loom("machine")).select(*LOOM, *PROGRAM_FIELDS)
+    progs = programs.where(listed_loom_filter("machine")).select(*LOOM, *PROGRAM_FIELDS)
     rows = free.join(progs, LOOM, "left")
     cand = F.coalesce(F.col("hours") >= 0, F.lit(False))
     rows = rows.withColumn("candidate", cand).withColumn("tier", F.when(cand, F.coalesce("fabric_cm", F.lit(0.0))))
@@ -224,7 +224,7 @@ def program_fabric_area(spark: SparkSession, base_dir: str) -> DataFrame:
 def area_kpi(programs: DataFrame, plan_assignments_df: DataFrame) -> DataFrame:
     """Unrounded gross, fabric and share per planned loom over every row of a chosen program id."""
     chosen_ids = plan_assignments_df.select(*LOOM, "program").distinct()
-    rows = programs.where(is_listed_loom("machine")).join(chosen_ids, [*LOOM, "program"], "left_semi")
+    rows = programs.where(listed_loom_filter("machine")).join(chosen_ids, [*LOOM, "program"], "left_semi")
     rows = with_program_area(
         rows.where(F.col("loom_width_cm").isNotNull() & F.col("length_cm").isNotNull() & F.col("fabric_cm").isNotNull())
     )
