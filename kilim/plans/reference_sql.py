@@ -200,3 +200,51 @@ LEDGER_COLUMN_PROFILE = "\n    UNION ALL\n".join(
 )
 
 QUERIES["ledger_column_profile"] = LEDGER_COLUMN_PROFILE
+
+PROGRAM_SNAPSHOT_CHANGES = """
+    WITH p AS (SELECT *, trim(machine) AS m FROM loom_programs WHERE machine IS NOT NULL),
+    state AS (
+        SELECT source_file, m AS machine, program, COUNT(*) AS n_rows, round_even(SUM(hours), 2) AS hours
+        FROM p GROUP BY 1, 2, 3),
+    files AS (
+        SELECT source_file, split_part(source_file, '-', 1) AS plant,
+               lag(source_file) OVER (PARTITION BY split_part(source_file, '-', 1) ORDER BY source_file) AS prev_file
+        FROM (SELECT DISTINCT source_file FROM p)),
+    pairs AS (SELECT plant, source_file, prev_file FROM files WHERE prev_file IS NOT NULL),
+    cur AS (SELECT pr.plant, pr.source_file, pr.prev_file, s.machine, s.program, s.hours, s.n_rows
+            FROM pairs pr JOIN state s ON s.source_file = pr.source_file),
+    old AS (SELECT pr.plant, pr.source_file, pr.prev_file, s.machine, s.program, s.hours, s.n_rows
+            FROM pairs pr JOIN state s ON s.source_file = pr.prev_file),
+    j AS (
+        SELECT COALESCE(c.plant, o.plant) AS plant, COALESCE(c.source_file, o.source_file) AS source_file,
+               COALESCE(c.prev_file, o.prev_file) AS prev_file, COALESCE(c.machine, o.machine) AS machine,
+               COALESCE(c.program, o.program) AS program, o.hours AS old_hours, o.n_rows AS old_rows,
+               c.hours AS new_hours, c.n_rows AS new_rows
+        FROM cur c FULL OUTER JOIN old o
+          ON c.source_file = o.source_file AND c.machine = o.machine AND c.program = o.program)
+    SELECT plant, source_file, prev_file, machine, program,
+           CASE WHEN old_rows IS NULL THEN 'added' WHEN new_rows IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           old_hours, old_rows, new_hours, new_rows
+    FROM j
+    WHERE old_rows IS NULL OR new_rows IS NULL OR old_hours IS DISTINCT FROM new_hours OR old_rows <> new_rows
+"""
+
+LOOM_PROGRAM_AUDIT = f"""
+    WITH a AS ({PROGRAM_FABRIC_AREA}),
+    p AS (
+        SELECT l.*, a.fabric_m2,
+               row_number() OVER (PARTITION BY l.source_file, l.machine, l.program ORDER BY l.row_seq) AS k
+        FROM loom_programs l JOIN a USING (source_file, row_seq))
+    SELECT source_file, COUNT(*) AS n_rows,
+           COUNT(*) FILTER (WHERE machine IS NULL OR NOT ({_LISTED})) AS n_offlist_rows,
+           COUNT(*) FILTER (WHERE hours IS NULL OR hours < 0) AS n_bad_hours,
+           COUNT(*) FILTER (WHERE hours = 0) AS n_zero_hours,
+           COUNT(*) FILTER (WHERE fabric_cm IS NULL) AS n_null_fabric,
+           COUNT(*) FILTER (WHERE fabric_m2 IS NULL) AS n_no_area,
+           COUNT(*) FILTER (WHERE machine IS NOT NULL AND k > 1) AS n_repeat_programs,
+           COUNT(DISTINCT CASE WHEN {_LISTED} AND hours >= 0 THEN machine END) AS n_candidate_looms
+    FROM p GROUP BY source_file
+"""
+
+QUERIES["program_snapshot_changes"] = PROGRAM_SNAPSHOT_CHANGES
+QUERIES["loom_program_audit"] = LOOM_PROGRAM_AUDIT
