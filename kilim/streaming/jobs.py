@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,18 +158,25 @@ class WorkbookPlanner:
         for sheet, schema in ((PROGRAM_SHEET, LOOM_PROGRAMS), (QUEUE_SHEET, LOOM_QUEUE)):
             part = batch.where(F.col("sheet") == sheet).select(*schema.fieldNames())
             part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(stage(sheet))
+        # Only workbooks with a sheet in this batch can become complete now; the list is bounded
+        # by the files of one micro-batch and prunes the staged partitions that are read.
+        batch_files = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        if not batch_files:
+            commit(spark, self.root, str(batch_id), batch_id)
+            return
         try:
-            programs = spark.read.schema(LOOM_PROGRAMS).parquet(stage(PROGRAM_SHEET))
-            queue = spark.read.schema(LOOM_QUEUE).parquet(stage(QUEUE_SHEET))
-        except Exception:  # a sheet has not arrived yet for any workbook
+            programs = spark.read.schema(LOOM_PROGRAMS).parquet(stage(PROGRAM_SHEET)).where(F.col("source_file").isin(batch_files))
+            queue = spark.read.schema(LOOM_QUEUE).parquet(stage(QUEUE_SHEET)).where(F.col("source_file").isin(batch_files))
+        except AnalysisException:  # one of the sheets has not arrived yet for any workbook
             commit(spark, self.root, str(batch_id), batch_id)
             return
         ready = programs.select("source_file").distinct().join(queue.select("source_file").distinct(), "source_file")
         plan_path = os.path.join(self.root, "plan")
         try:
-            planned = spark.read.parquet(plan_path).where(F.col("plan_batch") < batch_id).select("source_file").distinct()
+            planned = spark.read.parquet(plan_path).where(
+                (F.col("plan_batch") < batch_id) & F.col("source_file").isin(batch_files)).select("source_file").distinct()
             ready = ready.join(planned, "source_file", "left_anti")
-        except Exception:
+        except AnalysisException:  # nothing planned yet
             pass
         ready = F.broadcast(ready)
         p = build_plan(programs.join(ready, "source_file", "left_semi"), queue.join(ready, "source_file", "left_semi"))
