@@ -91,24 +91,24 @@ def pandas_panel(clean):
 
 
 @pytest.fixture(scope="module")
-def reference(sf001):
+def pandas_panel_rows(sf001):
     ledger = pd.read_parquet(os.path.join(sf001, "sales_ledger.parquet"))
     ledger = ledger.astype(object).where(ledger.notna(), None)
     return pandas_panel(pandas_clean(ledger))
 
 
-def test_panel_matches_pandas(spark, sf001, reference):
+def test_panel_matches_pandas(spark, sf001, pandas_panel_rows):
     got = {(r.item, r.month): (r.collection, r.design, r.size, r.target) for r in item_month_panel(spark, sf001).collect()}
-    want = {(r.item, r.month): (r.collection, r.design, r.size, r.target) for r in reference.itertuples()}
+    want = {(r.item, r.month): (r.collection, r.design, r.size, r.target) for r in pandas_panel_rows.itertuples()}
     assert got.keys() == want.keys()
     for k in want:
         g, w = got[k], want[k]
         assert g[:3] == w[:3] and g[3] == pytest.approx(w[3]), (k, g, w)
 
 
-def test_standin_evaluation_matches_pandas(spark, sf001, reference):
-    p = reference.dropna(subset=["design", "size"])
-    totals = reference.dropna(subset=["design"]).groupby("design").target.sum()
+def test_standin_evaluation_matches_pandas(spark, sf001, pandas_panel_rows):
+    p = pandas_panel_rows.dropna(subset=["design", "size"])
+    totals = pandas_panel_rows.dropna(subset=["design"]).groupby("design").target.sum()
     rows = []
     for (size, design), g in p.groupby(["size", "design"]):
         nov = g[g.month == dt.date(2024, 11, 1)].target
