@@ -68,11 +68,15 @@ def similar_pairs(df: DataFrame, id_col: str, text_col: str, min_score: int = 90
     pshort = F.col("k") - F.pmod(F.col("L"), F.col("k"))
     pr = pr.withColumn("seg_len", pbase + F.when(F.col("i") >= pshort, 1).otherwise(0))
     pr = pr.withColumn("seg_start", F.col("i") * pbase + F.greatest(F.lit(0), F.col("i") - pshort))
-    pr = pr.withColumn(
-        "p",
-        F.explode(F.sequence(F.greatest(F.lit(0), F.col("seg_start") - F.col("tauL")),
-                             F.least(F.col("seg_start") + F.col("tauL"), F.col("len") - F.col("seg_len")))),
-    ).where(F.col("p") <= F.col("len") - F.col("seg_len"))
+    # Multi-match-aware window (same paper, section 4): segment i can only be matched from a
+    # start that stays within i edits of its own start counted from the left and within
+    # tau - i edits counted from the right, where the lengths differ by delta.
+    delta = F.col("len") - F.col("L")
+    lo = F.greatest(F.lit(0), F.col("seg_start") - F.col("i"), F.col("seg_start") + delta - (F.col("tauL") - F.col("i")))
+    hi = F.least(F.col("len") - F.col("seg_len"), F.col("seg_start") + F.col("i"),
+                 F.col("seg_start") + delta + (F.col("tauL") - F.col("i")))
+    pr = pr.withColumn("p_lo", lo).withColumn("p_hi", hi).where(F.col("p_lo") <= F.col("p_hi"))
+    pr = pr.withColumn("p", F.explode(F.sequence("p_lo", "p_hi")))
     pr = pr.select(F.col("id").alias("id_r"), "L", "i", F.expr("substring(t, p + 1, seg_len)").alias("seg"))
 
     cand = idx.join(pr, ["L", "i", "seg"]).where(F.col("id_s") != F.col("id_r"))
