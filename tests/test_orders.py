@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kilim.operators.fuzzy import similar_pairs
@@ -53,7 +54,8 @@ def lev(a, b):
     return prev[-1]
 
 
-def test_similar_pairs_equal_brute_force(spark):
+@pytest.mark.parametrize("min_score", [90, 80])
+def test_similar_pairs_equal_brute_force(spark, min_score):
     # Made-up names for the test, with near copies, Unicode letters, empty and very short texts.
     rng = np.random.default_rng(7)
     base = ["luna ar010023 200x300", "kilim red 80x150", "orvia mx000000 120x180", "a", "", "ab", "ñandú 90"]
@@ -72,11 +74,11 @@ def test_similar_pairs_equal_brute_force(spark):
                     s[min(pos, len(s) - 1)] = "q"
             texts.append("".join(s))
     df = spark.createDataFrame([(f"K{i:03d}", t) for i, t in enumerate(texts)], "id string, t string")
-    got = {(r.id_a, r.id_b, r.distance) for r in similar_pairs(df, "id", "t", 90).collect()}
+    got = {(r.id_a, r.id_b, r.distance) for r in similar_pairs(df, "id", "t", min_score).collect()}
     want = set()
     for (i, a), (j, b) in itertools.combinations(enumerate(texts), 2):
         d, L = lev(a, b), max(len(a), len(b))
-        if L == 0 or 10 * d <= L:
+        if L == 0 or 100 * d <= (100 - min_score) * L:
             want.add((f"K{i:03d}", f"K{j:03d}", d))
     assert got == want
 
