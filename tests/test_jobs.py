@@ -43,3 +43,16 @@ def test_ledger_and_catalogue_writers(spark, sf0001):
     assert n == read_table(spark, sf0001, "sales_ledger").count()
     cpath = catalogue.write_clean_catalogue(spark, sf0001, f"{out}/catalogue")
     assert spark.read.parquet(cpath).count() == catalogue.catalogue_clean(spark, sf0001).count()
+
+
+def test_forecast_job_writes_evaluation_and_shares(spark, sf0001):
+    from kilim.plans import forecast
+
+    out = tempfile.mkdtemp(prefix="forecast-job-")
+    paths = forecast.run_forecast(spark, sf0001, out, "forest")
+    ev = spark.read.parquet(paths["evaluation"])
+    sh = spark.read.parquet(paths["shares"])
+    assert ev.count() == ev.select("size", "design").distinct().count() > 0
+    assert sh.count() == ev.select("letters").distinct().count()
+    total = sum(r.forecast_pct or 0 for r in sh.collect())
+    assert abs(total - 100) < 0.05 * max(1, sh.count())
