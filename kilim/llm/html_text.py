@@ -23,17 +23,16 @@ BLOCKS = SPACED | frozenset(
     "address article aside body center dd details dialog div dt figcaption footer form header html legend li main menu nav section summary caption tr".split()
 )
 #: An opening tag ends these open elements, looking up as far as the elements given after them.
-_rows = frozenset(["table"])
 ENDS = {
     "li": (frozenset(["li"]), frozenset("ul ol menu".split())),
     "dt": (frozenset("dt dd".split()), frozenset(["dl"])),
     "dd": (frozenset("dt dd".split()), frozenset(["dl"])),
     "td": (frozenset("td th".split()), frozenset("tr table".split())),
     "th": (frozenset("td th".split()), frozenset("tr table".split())),
-    "tr": (frozenset("tr caption".split()), _rows),
-    "tbody": (frozenset("thead tbody tfoot caption colgroup".split()), _rows),
-    "tfoot": (frozenset("thead tbody tfoot caption colgroup".split()), _rows),
-    "thead": (frozenset("thead tbody tfoot caption colgroup".split()), _rows),
+    "tr": (frozenset("tr caption".split()), frozenset(["table"])),
+    "tbody": (frozenset("thead tbody tfoot caption colgroup".split()), frozenset(["table"])),
+    "tfoot": (frozenset("thead tbody tfoot caption colgroup".split()), frozenset(["table"])),
+    "thead": (frozenset("thead tbody tfoot caption colgroup".split()), frozenset(["table"])),
     "option": (frozenset(["option"]), frozenset(["select"])),
     "body": (frozenset(["head"]), frozenset()),
 }
@@ -178,7 +177,9 @@ def render(root: Node) -> str:
             if tag in ("ul", "ol", "menu"):
                 lists.append([1 if tag == "ol" else None])
             elif tag in ("li", "td", "th"):
-                if tag != "li" and tables and not tables[-1]:
+                if tag != "li" and not tables:
+                    flow.end_line()
+                elif tag != "li" and not tables[-1]:
                     tables[-1].append([])
                 flows.append(Flow())
             elif tag == "table":

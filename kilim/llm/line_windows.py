@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 LINES = 3
 
 
-def _lines(text: str) -> Column:
-    return F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
+def _lines(text: str | Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
 def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", removed: str | None = None) -> DataFrame:
@@ -52,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         .select("_id", "_of", F.array_sort(F.array_distinct("_gone")).alias("_gone"))
     )
     # the kept stretches lie between neighbouring covered lines
-    lines = _lines("_text")
+    whole = F.col("_doc")[text]
+    lines = _lines(whole)
     kept = F.flatten(
         F.zip_with(
             F.concat(F.array(F.lit(-1)), "_gone"),
@@ -60,9 +61,10 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
             lambda a, b: F.slice(lines, a + 2, b - a - 1),
         )
     )
-    columns = [F.col(f"d.`{c}`") if c != text else F.when(F.col("_gone").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n")).alias(text) for c in docs.columns]
+    left = F.when(F.col("_gone").isNull(), whole).otherwise(F.array_join(kept, "\n"))
+    columns = [(left if c == text else F.col("_doc")[c]).alias(c) for c in docs.columns]
     if removed:
         columns.append(F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias(removed))
-    keyed = docs.withColumns({"_key": F.col(f"`{doc_id}`"), "_text": F.col(f"`{text}`"), "_hash": F.xxhash64(f"`{text}`")})
+    keyed = docs.select(F.struct("*").alias("_doc"), F.col(doc_id).alias("_key"), F.xxhash64(text).alias("_hash"))
     same = F.col("_key").eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_of"))
-    return keyed.alias("d").join(covered, same, "left").select(*columns)
+    return keyed.join(covered, same, "left").select(*columns)
