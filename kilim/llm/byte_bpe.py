@@ -39,40 +39,41 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[part]]
     n = len(part)
     width = 1 << (n - 1).bit_length()
+    find = ranks.get
     # rank and place in one number, so that the least is the leftmost of the lowest rank
     tree = [NEVER] * (2 * width)
-    after = list(range(1, n + 1))
-    before = list(range(-1, n - 1))
-
-    def pair(i: int) -> int:
-        second = after[i]
-        rank = ranks.get(part[i : after[second]]) if second < n else None
-        return NEVER if rank is None else rank * width + i
-
-    def put(i: int, value: int) -> None:
-        i += width
-        tree[i] = value
-        while i > 1:
-            i >>= 1
-            left, right = tree[2 * i], tree[2 * i + 1]
-            least = left if left < right else right
-            if tree[i] == least:
-                break
-            tree[i] = least
-
-    tree[width : width + n] = map(pair, range(n))
+    for i in range(n - 1):
+        if (rank := find(part[i : i + 2])) is not None:
+            tree[width + i] = rank * width + i
     for i in range(width - 1, 0, -1):
-        tree[i] = min(tree[2 * i], tree[2 * i + 1])
-    while tree[1] != NEVER:
-        first = tree[1] % width
+        left, right = tree[2 * i], tree[2 * i + 1]
+        tree[i] = left if left < right else right
+    after = list(range(1, n + 2))
+    before = list(range(-1, n))
+    while (least := tree[1]) != NEVER:
+        first = least % width
         gone = after[first]
-        after[first] = after[gone]
-        if after[gone] < n:
-            before[after[gone]] = first
-        put(gone, NEVER)
-        put(first, pair(first))
-        if before[first] >= 0:
-            put(before[first], pair(before[first]))
+        second = after[first] = after[gone]
+        before[second] = first
+        changed = [(gone, NEVER), (first, NEVER)]
+        if second < n and (rank := find(part[first : after[second]])) is not None:
+            changed[1] = (first, rank * width + first)
+        if (last := before[first]) >= 0:
+            rank = find(part[last:second])
+            changed.append((last, NEVER if rank is None else rank * width + last))
+        for i, value in changed:
+            i += width
+            if tree[i] == value:
+                continue
+            tree[i] = value
+            while i > 1:
+                other = tree[i ^ 1]
+                if other < value:
+                    value = other
+                i >>= 1
+                if tree[i] == value:
+                    break
+                tree[i] = value
     ids, i = [], 0
     while i < n:
         ids.append(ranks[part[i : after[i]]])
