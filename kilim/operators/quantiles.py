@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kilim.session import materialize
+
 
 def weighted_quantiles(df: DataFrame, value: str, weight: str | None, probs: list[float],
                        partitions: int | None = None) -> DataFrame:
@@ -21,7 +23,8 @@ def weighted_quantiles(df: DataFrame, value: str, weight: str | None, probs: lis
     w = F.col(weight) if weight else F.lit(1)
     vw = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.sum(w).cast("bigint").alias("__w"))
     nparts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = vw.repartitionByRange(nparts, value).withColumn("__pid", F.spark_partition_id())
+    # stored, so that both uses below see the same ranges: their bounds are sampled anew each time
+    ranged = materialize(vw.repartitionByRange(nparts, value).withColumn("__pid", F.spark_partition_id()), "ranges")
     local = ranged.withColumn(
         "__cum",
         F.sum("__w").over(Window.partitionBy("__pid").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),

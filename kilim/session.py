@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, app: str = "kilim") -> SparkSession:
-    """A local session configured the way the jobs expect (UTC, AQE, no web UI)."""
+def local_session(cores: int = 8, app: str = "kilim", work_dir: str | None = None) -> SparkSession:
+    """A session on this machine, configured the way the jobs expect (UTC, AQE, no web UI).
+
+    Intermediate tables go to ``work_dir``, by default a new temporary folder.
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -20,23 +24,16 @@ def local_session(cores: int = 8, app: str = "kilim") -> SparkSession:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", work_dir or tempfile.mkdtemp(prefix="kilim-"))
         .getOrCreate()
     )
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    On a cluster this must be set (a folder every executor can reach). When it is unset,
-    as in local tests, a fresh folder under the system temp directory is created and
-    registered so that later calls in the same session agree.
-    """
+    """The folder that ``spark.checkpoint.dir`` names, which the driver and all executors share."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="kilim-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors can reach")
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
@@ -61,16 +58,3 @@ def materialize(df, name: str = "stage"):
     path = work_path(spark, "stages", name, unique=True)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def spread(df):
-    """Round-robin ``df`` over the cluster's cores when its source gave fewer partitions.
-
-    An unsplittable input (one small file, one row group) arrives as one or two partitions;
-    CPU-heavy row parsing after it would then run in one task. Large inputs already have more
-    partitions than cores and pass through unchanged, so no shuffle is added at scale.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
