@@ -48,15 +48,21 @@ CATALOGUE_EXPORTS = _schema(
     ("list_price", D), ("status", S), ("updated_at", T.TimestampNTZType()),
 )
 
+SALES_WORKBOOKS = _schema(("source_file", S), ("content", T.BinaryType()))
+
 SCHEMAS: dict[str, T.StructType] = {
     "sales_ledger": SALES_LEDGER,
     "loom_programs": LOOM_PROGRAMS,
     "loom_queue": LOOM_QUEUE,
     "store_orders": STORE_ORDERS,
     "catalogue_exports": CATALOGUE_EXPORTS,
+    "sales_workbooks": SALES_WORKBOOKS,
 }
 
 
+FILES_PER_BATCH = 1000
+
+
 def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
@@ -70,9 +76,8 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files: int | No
     """Read a raw table as a stream of arriving parquet files.
 
     ``source`` is a folder where files of the table land, named ``<name>*.parquet`` (so one
-    landing folder can serve several tables); the table file ``<name>.parquet`` itself matches.
+    landing folder can serve several tables). A table ``<name>.parquet`` matches too, be it a file
+    or a folder of part files. A batch takes ``max_files`` files, by default 1000; the next one goes on from there.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files or FILES_PER_BATCH)
+    return reader.parquet(os.path.join(source, f"{name}*.parquet"))

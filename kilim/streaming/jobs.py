@@ -178,7 +178,6 @@ class WorkbookPlanner:
             ready = ready.join(planned, "source_file", "left_anti")
         except AnalysisException:  # nothing planned yet
             pass
-        ready = F.broadcast(ready)
         p = build_plan(programs.join(ready, "source_file", "left_semi"), queue.join(ready, "source_file", "left_semi"))
         plan = rounded_plan(p["plan"]).withColumn("plan_batch", F.lit(batch_id))
         plan.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
