@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kilim.functions.text import blank_to_null, collapse_spaces, trim_unicode
 from kilim.operators.fuzzy import normal_form, similar_pairs
+from kilim.session import materialize
 from kilim.sources.sinks import write_partitioned
 from kilim.sources.tables import read_table
 
@@ -87,6 +88,7 @@ def diff_against_baseline(clean: DataFrame, keys=("item_key",), columns=VALUE_CO
     reported as text.
     """
     keys = list(keys)
+    clean = materialize(clean, "catalogue")  # read by every comparison below
     first = clean.agg(F.min_by("export_file", "export_date").alias("b"))
     clean = clean.crossJoin(F.broadcast(first))
     base = clean.where(F.col("export_file") == F.col("b")).select(*keys, *[F.col(c).alias(f"old_{c}") for c in columns])

@@ -66,19 +66,18 @@ def merge_export(spark: SparkSession, root: str, export: DataFrame, export_date:
     return True
 
 
-def merge_all_exports(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
-    """Merge every export of ``clean`` in export_date order, resuming after the last merged one."""
-    dates = [str(r.export_date) for r in clean.select("export_date").distinct().orderBy("export_date").collect()]
+def merge_all_exports(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame:
+    """Clean and merge every export in export_date order, resuming after the last merged one."""
+    dates = [str(r.export_date) for r in raw.select("export_date").distinct().orderBy("export_date").collect()]
     for d in dates:  # one row per export file: bounded by the number of exports
-        merge_export(spark, root, clean.where(F.col("export_date") == F.lit(d).cast("date")), d)
+        merge_export(spark, root, clean_catalogue(raw.where(F.col("export_date") == F.lit(d).cast("date"))), d)
     return current_state(spark, root)
 
 
 def catalogue_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current item master after merging every catalogue export in date order."""
     root = work_path(spark, "catalogue_current", unique=True)
-    clean = clean_catalogue(read_table(spark, base_dir, "catalogue_exports"))
-    return merge_all_exports(spark, clean, root)
+    return merge_all_exports(spark, read_table(spark, base_dir, "catalogue_exports"), root)
 
 
 # ---------------------------------------------------------------- monthly item sales

@@ -92,7 +92,7 @@ def test_catalogue_merge_is_idempotent_and_equals_batch(spark, sf0001):
     for d in dates[:3]:
         assert merges.merge_export(spark, root, clean.where(F.col("export_date") == d), d)
     assert not merges.merge_export(spark, root, clean.where(F.col("export_date") == dates[2]), dates[2])
-    final = merges.merge_all_exports(spark, clean, root)  # resumes with the fourth export
+    final = merges.merge_all_exports(spark, read_table(spark, sf0001, "catalogue_exports"), root)  # resumes with the fourth export
     assert_same_rows(final, current_master(clean))
 
 
