@@ -30,14 +30,3 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str], f
         .format(fmt)
         .save(path)
     )
-
-
-def write_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> None:
-    """Write several named result tables, one dataset per name under ``path``."""
-    import os
-
-    for name, df in tables.items():
-        writer = df.write.mode("overwrite").format(fmt)
-        if fmt == "csv":
-            writer = writer.option("header", True).option("escape", '"')
-        writer.save(os.path.join(path, name))

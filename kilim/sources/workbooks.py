@@ -17,6 +17,7 @@ import re
 import xml.etree.ElementTree as ET
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -56,13 +57,33 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
 
 
-def sheet_rows(data: bytes, sheet: str | int) -> list[list[str | None]]:
-    """All rows of one sheet as lists of cell text (None for empty cells), sparse cells filled."""
+def _date_styles(z: zipfile.ZipFile) -> set[str]:
+    """Numbers of the cell styles that show a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    root = ET.fromstring(z.read("xl/styles.xml"))
+    own = {f.get("numFmtId"): re.sub(r'"[^"]*"|\\.|\[[^\]]*\]', "", f.get("formatCode", "")).lower() for f in root.iter(f"{{{_NS['m']}}}numFmt")}
+    dated = {str(i) for i in (*range(14, 23), *range(45, 48))} | {i for i, code in own.items() if re.search("[ymdhs]", code)}
+    return {str(i) for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)) if xf.get("numFmtId") in dated}
+
+
+def _as_date(serial: str) -> str:
+    """A date cell's count of days, as text."""
+    moment = datetime(1899, 12, 30) + timedelta(seconds=round(float(serial) * 86400))
+    return moment.strftime("%Y-%m-%d %H:%M:%S")
+
+
+def sheet_rows(data: bytes, sheet: str | int, dates: bool = False) -> list[list[str | None]]:
+    """All rows of one sheet as lists of cell text (None for empty cells), sparse cells filled.
+
+    With ``dates`` a date cell reads 'yyyy-MM-dd HH:mm:ss', else it is the number stored.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         path = _sheet_path(z, sheet)
         if path is None:
             return []
         strings = _shared_strings(z)
+        dated = _date_styles(z) if dates else set()
         root = ET.fromstring(z.read(path))
     rows: dict[int, dict[int, str | None]] = {}
     for r in root.iter(f"{{{_NS['m']}}}row"):
@@ -79,6 +100,8 @@ def sheet_rows(data: bytes, sheet: str | int) -> list[list[str | None]]:
                 val = None if v is None else v.text
                 if kind == "s" and val is not None:
                     val = strings[int(val)]
+                elif kind in (None, "n") and val and c.get("s") in dated:
+                    val = _as_date(val)
                 elif kind == "b" and val is not None:
                     val = "TRUE" if val == "1" else "FALSE"
             cells[col] = val
@@ -141,3 +164,25 @@ def workbook_headers(spark: SparkSession, path: str, sheet: str | int, header_ro
                 yield pd.DataFrame({"source_file": os.path.basename(p), "position": range(len(names)), "header": names})
 
     return files.mapInPandas(decode, schema)
+
+
+def stored_workbooks(files: DataFrame, columns: dict[str, int], header_row: int = 0, sheet: str | int = 0) -> DataFrame:
+    """Lines of workbooks held as bytes in ``files`` (source_file, content), as text columns.
+
+    ``columns`` gives each output column's position in the sheet. A row with a value in any of them
+    is a line; ``sheet_row`` is its 1-based number in the sheet. Content that isn't a readable workbook gives none.
+    """
+    schema = ", ".join(["source_file string, sheet_row int", *(f"{c} string" for c in columns)])
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for name, content in zip(b["source_file"], b["content"]):
+                try:
+                    rows = sheet_rows(bytes(content), sheet, dates=True)
+                except (zipfile.BadZipFile, ET.ParseError, KeyError, StopIteration):
+                    continue
+                cells = [(i + 1, [(r[p] if p < len(r) else None) or None for p in columns.values()]) for i, r in enumerate(rows) if i > header_row]
+                lines = [(name, i, *c) for i, c in cells if any(c)]
+                yield pd.DataFrame(lines, columns=["source_file", "sheet_row", *columns])
+
+    return files.select("source_file", "content").mapInPandas(decode, schema)
