@@ -46,8 +46,13 @@ def deadline_at(day: Column | str, hour: int = 9, minute: int = 0, days: int = 1
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Elapsed hours from start to end, exact to the microsecond; may be negative."""
-    return (F.unix_micros(col_(end)) - F.unix_micros(col_(start))) / F.lit(3_600_000_000.0)
+    """Hours from start to end as a wall clock shows them, whatever the session's time zone and its
+    clock changes; exact to the microsecond, may be negative."""
+
+    def shown(c: Column | str) -> Column:
+        return F.unix_micros(F.from_utc_timestamp(col_(c), F.current_timezone()))
+
+    return (shown(end) - shown(start)) / F.lit(3_600_000_000.0)
 
 
 def month_start(c: Column | str) -> Column:

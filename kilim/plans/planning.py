@@ -54,7 +54,7 @@ def loom_free_hours(spark: SparkSession, base_dir: str) -> DataFrame:
     f = free_time(read_table(spark, base_dir, "loom_queue"))
     return f.select(
         *LOOM, "snapshot_date", "queue_end_at", "deadline",
-        round2("free_hours").alias("free_hours"), (F.col("free_hours") > 0).alias("has_free"),
+        round2("free_hours").alias("free_hours"), (round2("free_hours") > 0).alias("has_free"),
     )
 
 
@@ -185,6 +185,39 @@ def plan_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.select(*LOOM[:1], "row_seq", "machine", "program", "hours", "tier", "selection", "position")
 
 
+def plan_production_partial_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The plan with each loom's program rows that have no or negative hours, for planners to review."""
+    row = F.struct("row_seq", "program")
+    unusable = (
+        read_table(spark, base_dir, "loom_programs")
+        .where(listed_loom_filter("machine") & (F.col("hours").isNull() | (F.col("hours") < 0)))
+        .groupBy(*LOOM)
+        .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list(row)).alias("rows"))
+    )
+    both = plan_production(spark, base_dir).join(unusable, LOOM, "full_outer")
+    return both.select(
+        *LOOM, F.coalesce("snapshot_date", snapshot_date("source_file")).alias("snapshot_date"),
+        "free_hours", "allocated_hours", "n_programs", "programs", "covered",
+        F.coalesce("n", F.lit(0)).alias("n_unusable"),
+        F.coalesce(F.col("rows.program"), F.array().cast("array<string>")).alias("unusable_programs"),
+    )
+
+
+def plan_execution_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each loom's plan is gone from the plant's next workbook, so presumably woven."""
+    listed = read_table(spark, base_dir, "loom_programs").select("source_file", "program").distinct()
+    order = Window.partitionBy(plant_of("source_file")).orderBy("source_file")
+    following = listed.select("source_file").distinct().withColumn("next_file", F.lead("source_file").over(order))
+    chosen = plan_assignments(spark, base_dir).join(following.where("next_file is not null"), "source_file")
+    pending = listed.select(F.col("source_file").alias("next_file"), "program", F.lit(True).alias("pending"))
+    finished = F.col("pending").isNull()
+    sums = chosen.join(pending, ["next_file", "program"], "left").groupBy(*LOOM, "next_file").agg(
+        F.count(F.lit(1)).alias("n_chosen"), F.count_if(finished).alias("n_finished"),
+        F.sum("hours").alias("chosen_hours"), F.sum(F.when(finished, F.col("hours")).otherwise(0.0)).alias("finished_hours"),
+    )
+    return sums.withColumn("finished_pct", F.try_divide(F.lit(100.0) * F.col("finished_hours"), F.col("chosen_hours")))
+
+
 def boundary_min_cover(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per loom: the exact smallest-total set of at most six boundary-tier programs covering the need."""
     c = _plan(spark, base_dir)["cover"]
@@ -376,9 +409,9 @@ def program_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     files = p.select("source_file").distinct().withColumn("plant", plant_of("source_file"))
     w = Window.partitionBy("plant").orderBy("source_file")
     files = files.withColumn("prev_file", F.lag("source_file").over(w)).withColumn("next_file", F.lead("source_file").over(w))
-    cur = state.join(F.broadcast(files.select("source_file", "prev_file")), "source_file").where(F.col("prev_file").isNotNull())
+    cur = state.join(files.select("source_file", "prev_file"), "source_file").where(F.col("prev_file").isNotNull())
     cur = cur.select("source_file", "machine", "program", F.col("hours").alias("new_hours"), F.col("n_rows").alias("new_rows"))
-    old = state.join(F.broadcast(files.select("source_file", "next_file")), "source_file").where(F.col("next_file").isNotNull())
+    old = state.join(files.select("source_file", "next_file"), "source_file").where(F.col("next_file").isNotNull())
     old = old.select(F.col("next_file").alias("source_file"), "machine", "program",
                      F.col("hours").alias("old_hours"), F.col("n_rows").alias("old_rows"))
     both = cur.join(old, ["source_file", "machine", "program"], "full_outer")
@@ -388,6 +421,6 @@ def program_snapshot_changes(spark: SparkSession, base_dir: str) -> DataFrame:
         .when(~F.col("old_hours").eqNullSafe(F.col("new_hours")) | (F.col("old_rows") != F.col("new_rows")), "changed")
     )
     out = both.withColumn("change", change).where(F.col("change").isNotNull())
-    out = out.join(F.broadcast(files.select("source_file", "plant", "prev_file")), "source_file")
+    out = out.join(files.select("source_file", "plant", "prev_file"), "source_file")
     return out.select("plant", "source_file", "prev_file", "machine", "program", "change",
                       "old_hours", "old_rows", "new_hours", "new_rows")

@@ -143,7 +143,7 @@ LOOM_FREE_HOURS = f"""
         SELECT *, CAST(snapshot_date + INTERVAL 1 DAY + INTERVAL 9 HOUR AS TIMESTAMP) AS deadline FROM parsed)
     SELECT source_file, machine, snapshot_date, queue_end_at, deadline,
            round_even(epoch_us(deadline - queue_end_at) / 3600000000.0, 2) AS free_hours,
-           epoch_us(deadline - queue_end_at) > 0 AS has_free
+           round_even(epoch_us(deadline - queue_end_at) / 3600000000.0, 2) > 0 AS has_free
     FROM f
 """
 
