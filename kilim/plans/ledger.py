@@ -10,6 +10,8 @@ item sales.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from kilim.functions.text import clean_collection
 from kilim.operators.duplicates import repeated_groups
 from kilim.operators.profile import profile_table
 from kilim.operators.trend import densify, trend_table
-from kilim.session import materialize, spread
+from kilim.session import materialize
 from kilim.sources.tables import read_table
+from kilim.sources.workbooks import stored_workbooks
 
 EXCLUDED_MONTHS = ("2025-01-01",)  # partial month at the end of the export
 PRICE_BOUNDS = (40000.0, 700000.0)  # price per square metre is clipped into this range
@@ -45,7 +48,7 @@ def size_length(size) -> F.Column:
 
 def parsed_lines(ledger: DataFrame, excluded_months=EXCLUDED_MONTHS) -> DataFrame:
     """Every ledger line with sale_date, length_cm and the first rejection reason (NULL if kept)."""
-    df = spread(ledger).withColumn("sale_date", parse_ledger_period("period")).withColumn("length_cm", size_length("size"))
+    df = ledger.withColumn("sale_date", parse_ledger_period("period")).withColumn("length_cm", size_length("size"))
     excluded = [F.lit(m).cast("date") for m in excluded_months]
     reason = (
         F.when(F.col("sale_date").isNull(), "bad_period")
@@ -59,7 +62,7 @@ def clean_lines(ledger: DataFrame, excluded_months=EXCLUDED_MONTHS) -> DataFrame
     """Kept lines with month, unit type, quantity in pieces and cleaned collection (all columns kept)."""
     df = parsed_lines(ledger, excluded_months).where(F.col("reason").isNull())
     metres = locale_number("metres")
-    qty = F.when(metres.isNotNull(), F.try_divide(metres, F.col("length_cm") * F.lit(0.01))).otherwise(F.col("pieces"))
+    qty = F.coalesce(F.try_divide(metres, F.col("length_cm") * F.lit(0.01)), F.col("pieces"))
     return df.select(
         *[c for c in ledger.columns if c != "collection"],
         F.col("collection").alias("collection_raw"),
@@ -463,7 +466,7 @@ def feature_panel(ledger: DataFrame, inputs: tuple[DataFrame, DataFrame] | None
     Monthly price and cost ratio are sums of the lines' scaled price and cost ratio in months
     with positive sales, else 0. Rows need a design and a size (a forecast series). Every
     feature is joined onto the materialised panel of ``feature_inputs``. ``stats_before``
-    restricts the price statistics to earlier months (see ``price_features``).
+    restricts the price statistics (see ``price_features``) and the design's mean to earlier months.
     """
     clean, panel = inputs or feature_inputs(ledger)
     bounds = panel_bounds(panel)
@@ -471,11 +474,12 @@ def feature_panel(ledger: DataFrame, inputs: tuple[DataFrame, DataFrame] | None
         F.sum("price_scaled").alias("price_sum"), F.sum("cost_ratio").alias("cost_sum")
     )
     lags = calendar_lags(panel)
-    recent = recent_months_matrix(panel, bounds).select("design", "design_mean")
+    newest = bounds.withColumn("last_month", F.lit(stats_before).cast("date")) if stats_before else bounds
+    recent = recent_months_matrix(panel, newest).select("design", "design_mean")
     trailing = trailing_collection_mean(panel).select("collection", "month", "collection_mean")
     p = panel.where(F.col("design").isNotNull() & F.col("size").isNotNull())
     p = p.join(prices, ["item", "month"], "left").join(lags.drop("design"), ["item", "month"], "left")
-    p = p.join(F.broadcast(recent), "design", "left").join(trailing, ["collection", "month"], "left")
+    p = p.join(recent, "design", "left").join(trailing, ["collection", "month"], "left")
     active = F.col("target") > 0
     season = season_of(F.month("month"))
     return p.select(
@@ -539,3 +543,22 @@ def series_standardized_features(spark: SparkSession, base_dir: str) -> DataFram
     """Panel features z-scored per (size, design) series with its own training-month statistics."""
     f = sales_feature_panel(spark, base_dir)
     return standardize_by_group(f, SERIES, FEATURES, F.col("month") < F.lit(CUTOFF_MONTH).cast("date"))
+
+
+# ---------------------------------------------------------------- report workbooks
+#: Positions of the ledger's columns in a sales report, which has its header on the fourth row.
+REPORT_COLUMNS = {
+    "period": 0, "item": 1, "collection": 3, "design": 5, "size": 6, "pieces": 7, "metres": 8, "area_m2": 9,
+    "amount": 11, "amount_usd": 15, "cost": 16,
+}
+
+
+def sales_workbook_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ledger lines read from the report workbooks, each with the number of equal lines in the ledger."""
+    lines = stored_workbooks(read_table(spark, base_dir, "sales_workbooks"), REPORT_COLUMNS, header_row=3)
+    lines = lines.withColumn("pieces", F.col("pieces").try_cast("double"))
+    names = list(REPORT_COLUMNS)
+    ledger = read_table(spark, base_dir, "sales_ledger").select(*(F.col(c) if c == "pieces" else F.nullif(F.col(c), F.lit("")).alias(c) for c in names))
+    known = ledger.groupBy(*names).agg(F.count(F.lit(1)).alias("n")).alias("k")
+    same = reduce(lambda a, b: a & b, (F.col(f"l.{c}").eqNullSafe(F.col(f"k.{c}")) for c in names))
+    return lines.alias("l").join(known, same, "left").select("l.*", F.coalesce("n", F.lit(0)).alias("n_ledger_lines"))
