@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -17,8 +18,9 @@ from kilim.llm.arrow_text import sliced
 
 #: Splits a text before its parts are merged, each alone.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Parts of at most so many characters are remembered, and so many of them in each task.
-SHORT, REMEMBERED = 40, 1 << 18
+#: Parts of at most so many characters are remembered, and so many of them in each worker.
+SHORT, REMEMBERED = 40, 1 << 19
+_encoders: dict[str, Callable[[str], list[int]]] = {}
 NEVER = 1 << 62
 
 
@@ -81,6 +83,16 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def part_encoder(vocabulary: str, ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """Token ids of a part. A Python worker keeps what it remembers for its later tasks, as long as
+    they use the same vocabulary."""
+    if vocabulary not in _encoders:
+        _encoders.clear()
+        remembered = lru_cache(REMEMBERED)(lambda part: merge(part.encode(), ranks))
+        _encoders[vocabulary] = lambda part: remembered(part) if len(part) <= SHORT else merge(part.encode(), ranks)
+    return _encoders[vocabulary]
+
+
 def encode(docs: DataFrame, rank_file: str | None = None, doc_id: str = "doc_id", text: str = "text", pattern: str = PATTERN) -> DataFrame:
     """(doc_id, ids) with the token ids of every whole text; null and empty texts have none.
 
@@ -90,15 +102,12 @@ def encode(docs: DataFrame, rank_file: str | None = None, doc_id: str = "doc_id"
     """
     path = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     own = docs.select(doc_id, text)
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(path))
+    ranks = read_ranks(path)
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    vocabulary = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, split = shared.value, regex.compile(pattern)
-        remembered = lru_cache(REMEMBERED)(lambda part: merge(part.encode(), ranks))
-
-        def ids_of(part: str) -> list[int]:
-            return remembered(part) if len(part) <= SHORT else merge(part.encode(), ranks)
-
+        ids_of, split = part_encoder(vocabulary, shared.value), regex.compile(pattern)
         for batch in batches:
             for row, stop, data, ends in sliced(batch.column(1)):
                 whole = data.tobytes()
