@@ -19,7 +19,7 @@ from kilim.llm.arrow_text import sliced
 #: Splits a text before its parts are merged, each alone.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts of at most so many characters are remembered, and so many of them in each worker.
-SHORT, REMEMBERED = 40, 1 << 19
+SHORT, REMEMBERED = 40, 360_000
 _encoders: dict[str, Callable[[str], list[int]]] = {}
 NEVER = 1 << 62
 
