@@ -23,10 +23,12 @@ BITS = 20
 BUCKETS = 1 << BITS
 #: Labelled documents used at most; the same ones each time.
 FITTED = 40_000
-#: A class uses an n-gram like the others unless its count is off by more standard deviations.
+#: All classes use an n-gram alike unless their counts are less likely than so many standard deviations.
 CHANCE = 5.0
 #: Log ratios up to this don't count: they come from a class's share of a language or topic, say.
 INDIFFERENT = 1.0
+#: One n-gram counts for no more than this, so that a single stray word doesn't decide on a text.
+DECISIVE = 1.5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 POWERS = np.array([pow(0x100000001B3, i, 1 << 64) for i in range(1, 65)], np.uint64)
 
@@ -129,10 +131,11 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         raise ValueError("no labelled document belongs to the target")
     share = n.sum(axis=0) / n.sum()
     usual = n.sum(axis=1, keepdims=True) * share
-    n = np.where(np.abs(n - usual) > CHANCE * np.sqrt(usual + 1), n, usual)
+    deviance = 2 * (n * np.log(np.divide(n, usual, out=np.ones_like(n), where=n > 0))).sum(axis=0)
+    n = np.where(deviance > CHANCE**2, n, usual)
     models = np.log((n + 0.5) / (usual + 0.5))  # against the frequency in all classes
     ratios = models - models[0]
-    ratios = np.sign(ratios) * np.maximum(np.abs(ratios) - INDIFFERENT, 0)
+    ratios = np.sign(ratios) * np.clip(np.abs(ratios) - INDIFFERENT, 0, DECISIVE)
     with np.errstate(divide="ignore"):
         return ratios.astype(np.float32), np.log(sizes / sizes.sum())
 
