@@ -111,27 +111,31 @@ def collection_label_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- price features
-def price_features(clean: DataFrame, bounds=PRICE_BOUNDS, stats_before: str | None = None) -> DataFrame:
-    """Parsed revenue, imputed area/USD/cost, clipped and min-max scaled price, cost ratio.
+PRICED_COLUMNS = ["line_no", "item", "month", "quantity", "amount", "area_m2", "amount_usd", "cost"]
 
+
+def with_amounts(clean: DataFrame) -> DataFrame:
+    """``clean`` with revenue, area, USD revenue and cost as numbers instead of text."""
+    numbers = {"amount": locale_number("amount")} | {c: plain_decimal(c) for c in ("area_m2", "amount_usd", "cost")}
+    return clean.withColumns(numbers)
+
+
+def price_features(lines: DataFrame, bounds=PRICE_BOUNDS, stats_before: str | None = None) -> DataFrame:
+    """Revenue, imputed area/USD/cost, clipped and min-max scaled price, cost ratio.
+
+    ``lines`` are clean lines ``with_amounts``; they are read three times, so store them first.
     The two global statistics (column means, then price range) are one-row aggregates that are
     broadcast back to the lines. With ``stats_before`` (a month) both are taken from the lines of
     earlier months only, so later months cannot shape the features of training rows.
     """
     in_stats = F.lit(True) if stats_before is None else F.col("month") < F.lit(stats_before).cast("date")
-    df = clean.select(
-        "line_no", "item", "month", "quantity",
-        locale_number("amount").alias("amount"),
-        plain_decimal("area_m2").alias("area_raw"),
-        plain_decimal("amount_usd").alias("usd_raw"),
-        plain_decimal("cost").alias("cost_raw"),
-    )
-    means = df.where(in_stats).agg(F.avg("area_raw").alias("m_area"), F.avg("usd_raw").alias("m_usd"), F.avg("cost_raw").alias("m_cost"))
+    df = lines.select(*PRICED_COLUMNS)
+    means = df.where(in_stats).agg(F.avg("area_m2").alias("m_area"), F.avg("amount_usd").alias("m_usd"), F.avg("cost").alias("m_cost"))
     df = df.crossJoin(F.broadcast(means)).select(
         "line_no", "item", "month", "quantity", "amount",
-        F.coalesce("area_raw", "m_area").alias("area_m2"),
-        F.coalesce("usd_raw", "m_usd").alias("amount_usd"),
-        F.coalesce("cost_raw", "m_cost").alias("cost"),
+        F.coalesce("area_m2", "m_area").alias("area_m2"),
+        F.coalesce("amount_usd", "m_usd").alias("amount_usd"),
+        F.coalesce("cost", "m_cost").alias("cost"),
     )
     # The quotient gets its own column so the clip's branches reference it instead of
     # repeating the division expression.
@@ -149,7 +153,8 @@ def price_features(clean: DataFrame, bounds=PRICE_BOUNDS, stats_before: str | No
 
 def ledger_price_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per kept line: revenue, imputed area, USD and cost, clipped and scaled price, cost ratio."""
-    f = price_features(clean_lines(read_table(spark, base_dir, "sales_ledger")))
+    lines = with_amounts(clean_lines(read_table(spark, base_dir, "sales_ledger"))).select(*PRICED_COLUMNS)
+    f = price_features(materialize(lines, "priced-lines"))
     return f.select("line_no", "amount", "area_m2", "amount_usd", "cost", "price", "price_scaled", "cost_ratio")
 
 
@@ -287,21 +292,24 @@ def _month_index(c: str = "month") -> F.Column:
     return F.year(c) * 12 + F.month(c)
 
 
+def _months_earlier(total: F.Column, key: str, k: int) -> F.Column:
+    """``total`` of the same ``key`` exactly ``k`` calendar months before the row's month, else 0."""
+    w = Window.partitionBy(key).orderBy(_month_index()).rangeBetween(-k, -k)
+    return F.coalesce(F.sum(total).over(w), F.lit(0.0))
+
+
+def with_lags(panel: DataFrame, lags=(1, 2, 3)) -> DataFrame:
+    """``panel``'s rows with a design, and design and item positive sales k calendar months earlier."""
+    sold = F.coalesce("quantity", F.lit(0.0))
+    p = panel.where(F.col("design").isNotNull())
+    d = p.groupBy("design", "month").agg(F.sum(sold).alias("sold"))
+    d = d.select("design", "month", *[_months_earlier(F.col("sold"), "design", k).alias(f"design_lag{k}") for k in lags])
+    return p.select("*", *[_months_earlier(sold, "item", k).alias(f"item_lag{k}") for k in lags]).join(d, ["design", "month"])
+
+
 def calendar_lags(panel: DataFrame, lags=(1, 2, 3)) -> DataFrame:
     """Per panel row with a design: design and item positive sales exactly k calendar months earlier."""
-    p = panel.where(F.col("design").isNotNull()).withColumn("midx", _month_index())
-    d = p.groupBy("design", "month").agg(F.sum(F.coalesce("quantity", F.lit(0.0))).alias("d_total"))
-    d = d.withColumn("midx", _month_index())
-    wd = Window.partitionBy("design").orderBy("midx")
-    d = d.select("design", "month", *[
-        F.coalesce(F.sum("d_total").over(wd.rangeBetween(-k, -k)), F.lit(0.0)).alias(f"design_lag{k}") for k in lags
-    ])
-    wi = Window.partitionBy("item").orderBy("midx")
-    p = p.select("item", "month", "design", *[
-        F.coalesce(F.sum(F.coalesce("quantity", F.lit(0.0))).over(wi.rangeBetween(-k, -k)), F.lit(0.0)).alias(f"item_lag{k}")
-        for k in lags
-    ])
-    return p.join(d, ["design", "month"]).select(
+    return with_lags(panel, lags).select(
         "item", "month", "design", *[f"design_lag{k}" for k in lags], *[f"item_lag{k}" for k in lags]
     )
 
@@ -361,8 +369,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation matrix of the panel target and its lag features."""
     panel = materialize(item_month_panel(spark, base_dir))
-    lags = calendar_lags(panel).join(panel.select("item", "month", "target"), ["item", "month"])
-    return correlation_matrix(lags, ["target", "item_lag1", "item_lag2", "item_lag3", "design_lag1", "design_lag2", "design_lag3"])
+    return correlation_matrix(with_lags(panel), ["target", "item_lag1", "item_lag2", "item_lag3", "design_lag1", "design_lag2", "design_lag3"])
 
 
 def series_inventory(panel: DataFrame, cutoff: str = CUTOFF_MONTH) -> DataFrame:
@@ -443,7 +450,7 @@ def ledger_sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0.0)).alias("quantity"),
         F.coalesce(F.sum(locale_number("amount")), F.lit(0.0)).alias("revenue"),
     )
-    dense = densify(per, {"quantity": 0.0, "revenue": 0.0})
+    dense = densify(materialize(per, "monthly-sales"), {"quantity": 0.0, "revenue": 0.0})
     return trend_table(dense, "revenue").select("month", "quantity", "revenue", "change_pct", "seasonal_index", "is_peak")
 
 
@@ -455,7 +462,7 @@ PANEL_LINE_COLUMNS = ["line_no", "item", "design", "size", "collection", "month"
 def feature_inputs(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(lines, panel): the kept lines' needed columns parsed once, and the dense panel, both
     materialised so the feature branches read them instead of re-parsing the ledger."""
-    lines = materialize(clean_lines(ledger).select(*PANEL_LINE_COLUMNS))
+    lines = materialize(with_amounts(clean_lines(ledger)).select(*PANEL_LINE_COLUMNS))
     return lines, materialize(month_panel(lines))
 
 
@@ -473,12 +480,10 @@ def feature_panel(ledger: DataFrame, inputs: tuple[DataFrame, DataFrame] | None
     prices = price_features(clean, stats_before=stats_before).groupBy("item", "month").agg(
         F.sum("price_scaled").alias("price_sum"), F.sum("cost_ratio").alias("cost_sum")
     )
-    lags = calendar_lags(panel)
     newest = bounds.withColumn("last_month", F.lit(stats_before).cast("date")) if stats_before else bounds
     recent = recent_months_matrix(panel, newest).select("design", "design_mean")
     trailing = trailing_collection_mean(panel).select("collection", "month", "collection_mean")
-    p = panel.where(F.col("design").isNotNull() & F.col("size").isNotNull())
-    p = p.join(prices, ["item", "month"], "left").join(lags.drop("design"), ["item", "month"], "left")
+    p = with_lags(panel).where(F.col("size").isNotNull()).join(prices, ["item", "month"], "left")
     p = p.join(recent, "design", "left").join(trailing, ["collection", "month"], "left")
     active = F.col("target") > 0
     season = season_of(F.month("month"))
@@ -491,8 +496,7 @@ def feature_panel(ledger: DataFrame, inputs: tuple[DataFrame, DataFrame] | None
         *[(season == s).cast("double").alias(f"season_{s}") for s in ("high", "low", "mid")],
         F.coalesce("design_mean", F.lit(0.0)).alias("design_mean"),
         F.coalesce("collection_mean", F.lit(0.0)).alias("collection_mean"),
-        *[F.coalesce(f"design_lag{k}", F.lit(0.0)).alias(f"design_lag{k}") for k in (1, 2, 3)],
-        *[F.coalesce(f"item_lag{k}", F.lit(0.0)).alias(f"item_lag{k}") for k in (1, 2, 3)],
+        *[f"design_lag{k}" for k in (1, 2, 3)], *[f"item_lag{k}" for k in (1, 2, 3)],
     )
 
 

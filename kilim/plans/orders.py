@@ -123,7 +123,7 @@ def sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     per_month = e.groupBy("month").agg(
         exact_sum("sales").alias("sales"), F.count_distinct("order_id").alias("n_orders")
     )
-    dense = densify(per_month, {"sales": 0.0, "n_orders": 0})
+    dense = densify(materialize(per_month, "monthly-sales"), {"sales": 0.0, "n_orders": 0})
     return trend_table(dense, "sales").select("month", "sales", "n_orders", "change_pct", "seasonal_index", "is_peak")
 
 

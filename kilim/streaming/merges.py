@@ -81,26 +81,26 @@ def catalogue_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- monthly item sales
-def merge_ledger_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> bool:
-    """Merge one batch of raw ledger lines into the monthly item sales table under ``root``.
+def merge_ledger_batch(spark: SparkSession, root: str, batch: DataFrame) -> bool:
+    """Merge one batch of raw ledger lines into the monthly item sales under ``root``.
 
-    The batch's clean lines are stored by (batch_id, month); then only the months the batch
-    touches are recomputed from all stored lines (each line_no counted once) and rewritten with
-    dynamic partition overwrite. Replaying a batch rewrites identical partitions.
+    A batch is a range of line numbers. Its sums per (item, month) are stored under that range, and
+    ``read_monthly_sales`` adds up those of all batches, so a merge never reads or rewrites earlier
+    lines. Returns False, changing nothing, for a batch without lines or one merged before. A batch that
+    shares only some of its range with an earlier one is refused.
     """
-    done = {u for u, _ in committed(spark, root)}
-    if str(batch_id) in done:
+    lo, hi = batch.agg(F.min("line_no"), F.max("line_no")).first()
+    if lo is None:
         return False
-    lines_path = os.path.join(root, "lines")
-    target = os.path.join(root, "monthly_item_sales")
-    clean = clean_lines(batch).select("line_no", "item", "month", "quantity", "amount").withColumn("batch_id", F.lit(batch_id))
-    clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id", "month").parquet(lines_path)
-    months = [r.month for r in clean.select("month").distinct().collect()]  # calendar months: small
-    if months:
-        stored = spark.read.parquet(lines_path).where(F.col("month").isin(months)).dropDuplicates(["line_no"])
-        monthly_item_sales(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month").parquet(target)
-    commit(spark, root, str(batch_id), batch_id)
+    unit = f"{lo}_to_{hi}"
+    for known, _ in committed(spark, root):
+        if known == unit:
+            return False
+        first, last = map(int, known.split("_to_"))
+        if lo <= last and first <= hi:
+            raise ValueError(f"lines {lo} to {hi} overlap the merged batch of lines {first} to {last}")
+    monthly_item_sales(clean_lines(batch)).write.mode("overwrite").parquet(os.path.join(root, "monthly_sums", f"lines={unit}"))
+    commit(spark, root, unit, hi)
     return True
 
 
@@ -117,11 +117,13 @@ def ledger_monthly_upsert(spark: SparkSession, base_dir: str, n_batches: int = 4
     """Monthly item sales kept current by merging the ledger in line_no batches."""
     root = work_path(spark, "ledger_monthly_upsert", unique=True)
     ledger = read_table(spark, base_dir, "sales_ledger")
-    for i, (lo, hi) in enumerate(line_batches(ledger, n_batches)):
-        merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)), i)
+    for lo, hi in line_batches(ledger, n_batches):
+        merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)))
     return read_monthly_sales(spark, root)
 
 
 def read_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    t = spark.read.parquet(os.path.join(root, "monthly_item_sales"))
-    return t.select("item", F.col("month").cast("date").alias("month"), "net_quantity", "returned_quantity", "n_lines", "revenue")
+    """(item, month) with the sums of all merged batches; sums of an unfinished merge don't count."""
+    merged = [unit for unit, _ in committed(spark, root)]
+    sums = spark.read.parquet(os.path.join(root, "monthly_sums")).where(F.col("lines").isin(merged))
+    return sums.groupBy("item", "month").agg(*[F.sum(c).alias(c) for c in ("net_quantity", "returned_quantity", "n_lines", "revenue")])

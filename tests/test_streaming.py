@@ -6,6 +6,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from kilim.plans.catalogue import clean_catalogue, current_master
@@ -101,10 +102,12 @@ def test_ledger_upsert_replay_changes_nothing(spark, sf0001):
     ledger = read_table(spark, sf0001, "sales_ledger")
     batches = merges.line_batches(ledger, 3)
     lo, hi = batches[0]
-    merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)), 0)
+    merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)))
     first = merges.read_monthly_sales(spark, root).collect()
-    assert not merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)), 0)
+    assert not merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)))
     assert_same_rows(merges.read_monthly_sales(spark, root), first)
-    for i, (lo, hi) in enumerate(batches[1:], start=1):
-        merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)), i)
+    with pytest.raises(ValueError):
+        merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(hi, hi + 5)))
+    for lo, hi in batches[1:]:
+        merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)))
     assert_same_rows(merges.read_monthly_sales(spark, root), monthly_item_sales(clean_lines(ledger)))
