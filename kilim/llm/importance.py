@@ -2,7 +2,8 @@
 
 Labelled documents form classes, of which one is the target. Every class gets a generative model:
 in how many texts each hashed n-gram occurs. The raw text is the mixture of all classes in
-their shares. A document's weight is how much more likely the target model makes it than the
+their shares, corrected by how much more often each n-gram occurs in all documents than in the
+labelled ones; so text of a kind that has no labels isn't taken for the target. A document's weight is how much more likely the target model makes it than the
 raw one; documents are drawn by weight without replacement, with the Gumbel top-k trick.
 """
 
@@ -115,43 +116,55 @@ def class_counts(labelled: DataFrame) -> DataFrame:
     return labelled.mapInArrow(run, "class long, bucket long, n long").groupBy("class", "bucket").agg(F.sum("n").alias("n"))
 
 
-def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Log ratios (class, bucket) to class 0, the target, and each class's log share of documents.
-
-    ``labelled`` has an id, text and class (0 for the target, then 1, 2, ...). An n-gram counts
-    once for each text, and near copies in a class as one text. The model has a fixed size.
-    """
-    known = labelled.select("id", F.col("class").cast("long").alias("class"), "text").where("class is not null")
-    counts = class_counts(without_copies(known).select("class", "text")).toArrow()
+def log_ratios(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Log ratios (class, bucket) of n-gram frequencies to those of class 0, and each class's number of texts."""
+    counts = class_counts(texts).toArrow()
     c, bucket, count = (np.asarray(x) for x in counts.combine_chunks().columns)
     n = np.zeros((int(c.max(initial=0)) + 1, BUCKETS + 1))
     n[c, bucket] = count
     sizes, n = n[:, -1], n[:, :-1]
-    if not sizes[0]:
-        raise ValueError("no labelled document belongs to the target")
-    share = n.sum(axis=0) / n.sum()
+    share = n.sum(axis=0) / max(1, n.sum())
     usual = n.sum(axis=1, keepdims=True) * share
     deviance = 2 * (n * np.log(np.divide(n, usual, out=np.ones_like(n), where=n > 0))).sum(axis=0)
     n = np.where(deviance > CHANCE**2, n, usual)
     models = np.log((n + 0.5) / (usual + 0.5))  # against the frequency in all classes
     ratios = models - models[0]
     ratios = np.sign(ratios) * np.clip(np.abs(ratios) - INDIFFERENT, 0, DECISIVE)
+    return ratios.astype(np.float32), sizes
+
+
+def fit(labelled: DataFrame, raw: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Log ratios (class, bucket) to class 0, the target, each class's log share of documents, and
+    log ratios (bucket) of the raw text to the labelled one.
+
+    ``labelled`` has an id, text and class (0 for the target, then 1, 2, ...), ``raw`` the text of
+    all documents as its only column. An n-gram counts once for each text, and near copies in a
+    class as one text; against the raw text, which has its copies too, they all count. The model
+    has a fixed size.
+    """
+    known = labelled.select("id", F.col("class").cast("long").alias("class"), "text").where("class is not null")
+    ratios, sizes = log_ratios(without_copies(known).select("class", "text"))
+    if not sizes[0]:
+        raise ValueError("no labelled document belongs to the target")
+    both = known.select(F.lit(0).cast("long"), "text").union(raw.select(F.lit(1).cast("long"), "*"))
     with np.errstate(divide="ignore"):
-        return ratios.astype(np.float32), np.log(sizes / sizes.sum())
+        return ratios, np.log(sizes / sizes.sum()), log_ratios(both)[0][-1]
 
 
-def log_weights(docs: DataFrame, model: tuple[np.ndarray, np.ndarray], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def log_weights(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, log_weight, p_target) of every document; null texts are empty."""
     own = docs.select(doc_id, text)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ratios, shares = shared.value
+        ratios, shares, unlabelled = shared.value
         for batch in batches:
             for row, stop, data, ends in sliced(batch.column(1)):
                 buckets, texts, weights = ngrams(data, ends)
                 sums = np.stack([np.bincount(texts, r[buckets] * weights, minlength=stop - row) for r in ratios], axis=1)
                 weight = -reduce(np.logaddexp, (sums + shares).T)  # target over the mixture
+                # the labelled kinds are part of the raw text, which so is never less likely than their mixture
+                weight -= np.maximum(0, np.bincount(texts, unlabelled[buckets] * weights, minlength=stop - row))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, stop - row), pa.array(weight), pa.array(np.exp(weight + shares[0]))], names=[doc_id, "log_weight", "p_target"]
                 )
@@ -188,11 +201,11 @@ def select_documents(
     By default k is the number of documents that are more likely than not of the target, so that a
     clean document is hardly ever left out and a poor one hardly ever drawn. At ``temperature`` 1
     chances follow the weights, below it they lean towards the best. ``labelled`` is as for
-    ``fit``. Documents tied with the last one drawn are drawn too, so repeated rows go together.
+    ``fit``; the raw text is that of ``docs``. Documents tied with the last one drawn are drawn too, so repeated rows go together.
     Null and empty texts have the weight that the shares of the classes give them. With no
     documents the result is empty; without any labelled target document there is no model, and an error.
     """
-    weighed = materialize(log_weights(docs, fit(labelled), doc_id, text).withColumnRenamed(doc_id, "_id"), "weights")
+    weighed = materialize(log_weights(docs, fit(labelled, docs.select(text)), doc_id, text).withColumnRenamed(doc_id, "_id"), "weights")
     # a long that sorts like the noisy weight, which is far from the bounds for any text
     key = F.round((F.greatest(F.lit(-1e9), F.col("log_weight")) + gumbel(seed, "_id") * temperature + 2e9) * (1 << 20)).cast("long")
     drawn = weighed.withColumn("_key", key)

@@ -1,5 +1,6 @@
 """Operators on single texts, conversations, pages and URLs, on rows made up here."""
 
+import base64
 import os
 import random
 import re
@@ -141,3 +142,19 @@ def test_clean_texts_are_selected_and_poor_ones_are_not(spark):
     assert len(clean - chosen) <= 0.02 * len(clean) and len(chosen - clean) <= 0.02 * len(clean)
     drawn = importance.select_documents(docs, labelled, k=100, temperature=1.0)
     assert drawn.count() == 100 and importance.select_documents(docs.limit(0), labelled).count() == 0
+
+
+def test_text_of_a_kind_without_labels_is_not_taken_for_the_target(spark):
+    """Made-up texts: another language and encoded data that no labelled document has."""
+    rng = random.Random(9)
+    words, foreign = [f"w{i}" for i in range(400)], [f"ż{i}" for i in range(400)]
+    def text(i):
+        if i % 10 == 8:
+            return " ".join(rng.choices(foreign, k=100))
+        if i % 10 == 9:
+            return base64.b64encode(rng.randbytes(3000)).decode()
+        return " ".join(rng.choices(words, k=100) + ["ugh", "bah"] * 2 * (i % 10 == 7))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(4000)], "doc_id long, text string")
+    labelled = docs.where("doc_id % 10 < 8 and doc_id % 3 = 0").selectExpr("doc_id id", "text", "int(doc_id % 10 = 7) class")
+    chosen = {r.doc_id % 10 for r in importance.select_documents(docs, labelled).collect()}
+    assert chosen == set(range(7))
