@@ -26,7 +26,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages of three lines that occur earlier; those that are nothing else leave."""
+    """Documents without passages of three lines, or whole shorter texts, that occur earlier; those that are nothing else leave."""
     left = line_windows.remove_repeated_passages(docs, removed="_removed")
     left = left.where("_removed = 0 or trim(both ' \\n\\t\\r' from text) != ''").drop("_removed")
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))

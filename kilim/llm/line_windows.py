@@ -1,4 +1,4 @@
-"""Remove lines that repeat elsewhere as part of a passage of three lines."""
+"""Remove lines that repeat elsewhere as part of a passage of three lines, and repeated shorter texts."""
 
 from __future__ import annotations
 
@@ -22,18 +22,20 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     line that occurs anywhere is kept at its first place, at least.
 
     Lines are compared with outer white space removed, and windows of blank lines only don't count.
-    Texts of fewer than three lines are left as they are, and so are null texts. Rows equal in id
+    A text of one or two lines is one window of its own, which only equal texts share. Null texts are
+    left as they are. Rows equal in id
     and text are one document given twice: both get the same result. Rows without an id come first.
 
     Only hashes and line numbers are counted; the texts move once, to meet their covered lines.
     """
     trimmed = F.transform(_lines(text), lambda x: F.btrim(x, F.lit(" \t\r")))
+    # a shorter text's window begins before its first line; the lines it lacks are null, which hashes pass over
     window = [F.get("_l", F.col("_at") + i) for i in range(LINES)]
+    last = F.size("_l") - LINES
     found = (
         docs.select(F.col(doc_id).alias("_id"), F.xxhash64(text).alias("_of"), trimmed.alias("_l"))
-        .where(F.size("_l") >= LINES)
-        .select("_id", "_of", "_l", F.explode(F.sequence(F.lit(0), F.size("_l") - LINES)).alias("_at"))
-        .where(F.concat(*window) != "")
+        .select("_id", "_of", "_l", F.explode(F.sequence(F.least(F.lit(0), last), last)).alias("_at"))
+        .where(F.concat_ws("", *window) != "")
         .select("_id", "_of", "_at", F.xxhash64(*window).alias("_a"), F.xxhash64(F.lit(1), *window).alias("_b"))
     )
     place = F.struct("_id", "_of", "_at")
@@ -48,7 +50,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
         .where(place > F.col("_first"))
         .groupBy("_id", "_of")
         .agg(F.collect_set("_at").alias("_starts"))
-        .select("_id", "_of", F.flatten(F.transform("_starts", lambda s: F.sequence(s, s + LINES - 1))).alias("_gone"))
+        .select("_id", "_of", F.flatten(F.transform("_starts", lambda s: F.sequence(F.greatest(F.lit(0), s), s + LINES - 1))).alias("_gone"))
         .select("_id", "_of", F.array_sort(F.array_distinct("_gone")).alias("_gone"))
     )
     # the kept stretches lie between neighbouring covered lines

@@ -50,7 +50,7 @@ def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without passages of three lines that occur earlier."""
+    """Every document without passages of three lines, or whole shorter texts, that occur earlier."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
     return line_windows.remove_repeated_passages(docs, removed="n_removed")
 

@@ -1,12 +1,16 @@
 """The pipeline on real tables: every stage keeps the columns and only takes documents away."""
 
 import pytest
+from pyspark.sql import functions as F
 
 pipeline = pytest.importorskip("corpus_pipeline")
 
 
 def test_stages_keep_columns_and_the_last_gives_tokens(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    # near copies made up for the test: the same words, further apart
+    copies = docs.where("doc_id < 100").withColumn("doc_id", F.col("doc_id") + 1_000_000).withColumn("text", F.expr("replace(text, ' ', '  ')"))
+    docs = docs.union(copies)
     columns, ids = docs.dtypes, {r[0] for r in docs.select("doc_id").collect()}
     for name, stage in pipeline.STAGES[:-1]:
         docs = pipeline.materialize(stage(spark, docs, sf001), "test")

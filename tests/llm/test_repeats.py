@@ -47,10 +47,10 @@ def expected_lines(texts):
     first, covered = {}, {}
     for i, t in enumerate(texts):
         lines = [x.strip(" \t\r") for x in (t or "").split("\n")]
-        for j in range(len(lines) - 2):
+        for j in range(max(1, len(lines) - 2)):
             window = tuple(lines[j : j + 3])
             if any(window) and first.setdefault(window, (i, j)) != (i, j):
-                covered.setdefault(i, set()).update(range(j, j + 3))
+                covered.setdefault(i, set()).update(range(j, j + len(window)))
     return {i: t if i not in covered else "\n".join(x for j, x in enumerate(t.split("\n")) if j not in covered[i]) for i, t in enumerate(texts)}
 
 
@@ -58,9 +58,12 @@ def test_repeated_lines_equal_brute_force(spark):
     rng = random.Random(5)
     texts = ["\n".join(rng.choice(["a", "b", "c ", "", "d"]) for _ in range(rng.randint(0, 9))) for _ in range(60)]
     texts += [None, "", "a\na\na\na\na", "one\ntwo", "one\ntwo", "\n\n\n\n", "\n\n\n\n"]
+    texts += ["one\ntwo\n", "one", " one", "two", "one\n", "\none", "one\n ", " ", " "]
     out = line_windows.remove_repeated_passages(table(spark, texts), removed="gone")
     assert out.columns == ["doc_id", "text", "source", "_id", "gone"]
-    assert {r.doc_id: r.text for r in out.collect()} == expected_lines(texts)
+    rows, expected = out.collect(), expected_lines(texts)
+    assert {r.doc_id: r.text for r in rows} == expected
+    assert all((r.gone > 0) == (r.text != texts[r.doc_id]) and r.gone <= (texts[r.doc_id] or "").count("\n") + 1 for r in rows)
 
 
 def test_every_line_stays_at_its_first_place(spark):
