@@ -33,10 +33,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
+    """The document with the smallest id of every group of near duplicates; of rows equal in id and text, one."""
     keyed = _keyed(docs)
     groups = simhash.near_duplicates(keyed, "_key").where("_key = component_id")
-    return keyed.join(groups, "_key", "left_semi").drop("_key")
+    return keyed.join(groups, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -21,3 +21,10 @@ def test_stages_keep_columns_and_the_last_gives_tokens(spark, sf001):
     tokens = pipeline.STAGES[-1][1](spark, docs, sf001)
     assert {(r.doc_id, r.text) for r in tokens.select("doc_id", "text").collect()} == {(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()}
     assert tokens.where("n_tokens = 0").count() == 0
+
+
+def test_one_row_stays_of_repeated_rows_and_of_equal_texts_without_an_id(spark):
+    rows = [(1, "one text given twice"), (1, "one text given twice"), (None, "another without any id"), (None, "another without any id"), (2, "something else altogether")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns and sorted(map(tuple, left.collect()), key=str) == sorted(set(rows), key=str)
