@@ -11,13 +11,16 @@ from kilim.llm import (
     decontaminate,
     html_text,
     importance,
+    lexical_search,
     line_windows,
     next_rows,
     piecewise_hash,
     repeated_spans,
     simhash,
+    token_files,
     url_rules,
 )
+from kilim.session import work_path
 
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -115,3 +118,16 @@ def documents_without_repeated_spans(spark: SparkSession, base_dir: str) -> Data
     """What stays of every document without the 400-byte passages that occur more than once."""
     found = repeated_spans.remove_repeated_spans(_table(spark, base_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("content", 256).alias("kept_sha256"))
+
+
+def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, read back from compact files."""
+    folder = work_path(spark, "token-files", unique=True)
+    token_files.write_token_files(_table(spark, base_dir, "documents"), folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best, by shared rare words."""
+    return lexical_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
