@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kilim.functions.dates import month_start, parse_ledger_period, season_of
@@ -120,19 +120,26 @@ def with_amounts(clean: DataFrame) -> DataFrame:
     return clean.withColumns(numbers)
 
 
-def price_features(lines: DataFrame, bounds=PRICE_BOUNDS, stats_before: str | None = None) -> DataFrame:
+def _beside(df: DataFrame, stats: DataFrame, per: tuple[str, ...]) -> DataFrame:
+    """``df`` with the statistics of its group, or with the only row of ``stats`` without groups."""
+    return df.join(F.broadcast(stats), list(per), "left") if per else df.crossJoin(F.broadcast(stats))
+
+
+def price_features(lines: DataFrame, bounds=PRICE_BOUNDS, stats_before: str | Column | None = None,
+                   per: tuple[str, ...] = ()) -> DataFrame:
     """Revenue, imputed area/USD/cost, clipped and min-max scaled price, cost ratio.
 
     ``lines`` are clean lines ``with_amounts``; they are read three times, so store them first.
     The two global statistics (column means, then price range) are one-row aggregates that are
     broadcast back to the lines. With ``stats_before`` (a month) both are taken from the lines of
-    earlier months only, so later months cannot shape the features of training rows.
+    earlier months only, so later months cannot shape the features of training rows. ``per``
+    names columns whose few values have statistics of their own.
     """
     in_stats = F.lit(True) if stats_before is None else F.col("month") < F.lit(stats_before).cast("date")
-    df = lines.select(*PRICED_COLUMNS)
-    means = df.where(in_stats).agg(F.avg("area_m2").alias("m_area"), F.avg("amount_usd").alias("m_usd"), F.avg("cost").alias("m_cost"))
-    df = df.crossJoin(F.broadcast(means)).select(
-        "line_no", "item", "month", "quantity", "amount",
+    df = lines.select(*PRICED_COLUMNS, *per)
+    means = df.where(in_stats).groupBy(*per).agg(F.avg("area_m2").alias("m_area"), F.avg("amount_usd").alias("m_usd"), F.avg("cost").alias("m_cost"))
+    df = _beside(df, means, per).select(
+        *per, "line_no", "item", "month", "quantity", "amount",
         F.coalesce("area_m2", "m_area").alias("area_m2"),
         F.coalesce("amount_usd", "m_usd").alias("amount_usd"),
         F.coalesce("cost", "m_cost").alias("cost"),
@@ -141,8 +148,8 @@ def price_features(lines: DataFrame, bounds=PRICE_BOUNDS, stats_before: str | No
     # repeating the division expression.
     df = df.withColumn("__q", signed_divide("amount", "area_m2")).withColumn("price", clip("__q", *bounds)).drop("__q")
     df = df.withColumn("cost_ratio", F.try_divide("cost", "amount_usd"))
-    rng = df.where(in_stats).agg(F.min("price").alias("p_lo"), F.max("price").alias("p_hi"))
-    df = df.crossJoin(F.broadcast(rng)).withColumn(
+    rng = df.where(in_stats).groupBy(*per).agg(F.min("price").alias("p_lo"), F.max("price").alias("p_hi"))
+    df = _beside(df, rng, per).withColumn(
         "price_scaled",
         F.when(F.col("price").isNull(), F.lit(None).cast("double"))
         .when(F.col("p_hi") == F.col("p_lo"), F.lit(0.0))
@@ -257,13 +264,13 @@ def item_month_panel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- panel features
-def recent_months_matrix(panel: DataFrame, bounds: DataFrame) -> DataFrame:
+def recent_months_matrix(panel: DataFrame, bounds: DataFrame, newest: str | Column = "last_month") -> DataFrame:
     """Per design: positive sales in the three months before the newest, and their mean / 3."""
     p = panel.where(F.col("design").isNotNull()).crossJoin(F.broadcast(bounds.select("first_month", "last_month")))
     q = F.coalesce(F.col("quantity"), F.lit(0.0))
     cols = []
     for k in (1, 2, 3):
-        mk = F.add_months("last_month", -k)
+        mk = F.add_months(newest, -k)
         cols.append(F.coalesce(F.sum(F.when((F.col("month") == mk) & (mk >= F.col("first_month")), q)), F.lit(0.0)).alias(f"qty_m{k}"))
     m = p.groupBy("design").agg(*cols)
     return m.withColumn("design_mean", (F.col("qty_m1") + F.col("qty_m2") + F.col("qty_m3")) / 3.0)
@@ -467,28 +474,29 @@ def feature_inputs(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def feature_panel(ledger: DataFrame, inputs: tuple[DataFrame, DataFrame] | None = None,
-                  stats_before: str | None = None) -> DataFrame:
+                  stats_before: str | Column | None = None, per: tuple[str, ...] = ()) -> DataFrame:
     """Raw ledger to the dense item-month panel with target and the fifteen model features.
 
     Monthly price and cost ratio are sums of the lines' scaled price and cost ratio in months
     with positive sales, else 0. Rows need a design and a size (a forecast series). Every
     feature is joined onto the materialised panel of ``feature_inputs``. ``stats_before``
-    restricts the price statistics (see ``price_features``) and the design's mean to earlier months.
+    restricts the price statistics (see ``price_features``) and the design's mean to earlier months;
+    it may be a column of both inputs, then named in ``per``, which is kept.
     """
     clean, panel = inputs or feature_inputs(ledger)
     bounds = panel_bounds(panel)
-    prices = price_features(clean, stats_before=stats_before).groupBy("item", "month").agg(
+    prices = price_features(clean, stats_before=stats_before, per=per).groupBy("item", "month").agg(
         F.sum("price_scaled").alias("price_sum"), F.sum("cost_ratio").alias("cost_sum")
     )
-    newest = bounds.withColumn("last_month", F.lit(stats_before).cast("date")) if stats_before else bounds
-    recent = recent_months_matrix(panel, newest).select("design", "design_mean")
+    newest = "last_month" if stats_before is None else F.lit(stats_before).cast("date")
+    recent = recent_months_matrix(panel, bounds, newest).select("design", "design_mean")
     trailing = trailing_collection_mean(panel).select("collection", "month", "collection_mean")
     p = with_lags(panel).where(F.col("size").isNotNull()).join(prices, ["item", "month"], "left")
     p = p.join(recent, "design", "left").join(trailing, ["collection", "month"], "left")
     active = F.col("target") > 0
     season = season_of(F.month("month"))
     return p.select(
-        "item", "collection", "design", "size", "month", "target",
+        *per, "item", "collection", "design", "size", "month", "target",
         F.year("month").cast("double").alias("year"),
         F.month("month").cast("double").alias("month_no"),
         F.when(active, F.coalesce("cost_sum", F.lit(0.0))).otherwise(0.0).alias("cost_ratio"),

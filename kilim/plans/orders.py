@@ -21,8 +21,8 @@ from kilim.operators.profile import profile_table
 from kilim.operators.trend import densify, trend_table
 from kilim.operators.quantiles import approx_quantiles, assign_tiers, weighted_quantiles
 from kilim.session import materialize
-from kilim.sources.sinks import write_csv
-from kilim.sources.tables import read_table
+from kilim.sources.sinks import read_csv, write_csv
+from kilim.sources.tables import STORE_ORDERS, read_table
 
 TIER_LABELS = ("Low", "Mid", "High")
 TIER_PROBS = [1.0 / 3.0, 2.0 / 3.0]
@@ -35,6 +35,11 @@ ENRICHED_COLUMNS = [
 ]
 
 
+def order_extract(spark: SparkSession, path: str) -> DataFrame:
+    """The order extract from a folder of CSV files, with typed columns; dates and postal codes stay text."""
+    return read_csv(spark, path, STORE_ORDERS)
+
+
 def kept_lines(orders: DataFrame) -> DataFrame:
     """Order lines with a postal code (blank text is kept), dates parsed, calendar parts added."""
     df = orders.where(F.col("postal_code").isNotNull())

@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+#: Quotes are doubled inside quoted fields, backslashes are plain text, and white space is kept.
+CSV_OPTIONS = {
+    "header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header row and no index column; quotes are doubled inside quoted fields."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """CSV files with a header row and no index column; a missing value is an empty field."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark, path: str, schema=None) -> DataFrame:
-    reader = spark.read.option("header", True).option("escape", '"')
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Rows of CSV files with a header row each, typed by ``schema``.
+
+    Quoted fields may hold commas, quotes and line breaks, so a file is read by one task; give large
+    extracts as several files. Text is kept as it stands, but empty text is null, as is a value that
+    doesn't have its column's type. A file whose header doesn't name the schema's columns in their
+    order is an error.
+    """
+    return spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).schema(schema).csv(path)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: str | list[str], fmt: str = "parquet") -> None:

@@ -16,6 +16,7 @@ import os
 import re
 import xml.etree.ElementTree as ET
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
@@ -25,6 +26,11 @@ from pyspark.sql import types as T
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+#: What decoding raises for archives, sheets and cells that are cut off or damaged.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, ET.ParseError, EOFError, OSError, LookupError, ValueError, OverflowError, RuntimeError,
+    StopIteration, AttributeError, TypeError,
+)
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 
 
@@ -111,6 +117,14 @@ def sheet_rows(data: bytes, sheet: str | int, dates: bool = False) -> list[list[
     return [[rows.get(i, {}).get(j) for j in range(width)] for i in range(max(rows) + 1)]
 
 
+def readable_rows(content: bytes | None, sheet: str | int, dates: bool = False) -> list[list[str | None]]:
+    """``sheet_rows``, or none if the content isn't a whole workbook with such a sheet."""
+    try:
+        return sheet_rows(bytes(content or b""), sheet, dates)
+    except UNREADABLE:
+        return []
+
+
 def dedupe_headers(names: list[str | None]) -> list[str]:
     """Repeated header names get '.1', '.2', ... in order of appearance; blanks become 'Unnamed: i'."""
     seen: dict[str, int] = {}
@@ -141,7 +155,9 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str | int, columns: li
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for p, content in zip(b["path"], b["content"]):
-                rows = sheet_rows(bytes(content), sheet)[header_row + 1:]
+                rows = readable_rows(content, sheet)[header_row + 1:]
+                if not rows:
+                    continue
                 out = {"source_file": [os.path.basename(p)] * len(rows), "row_seq": list(range(1, len(rows) + 1))}
                 for name, pos in zip(columns, positions):
                     out[name] = [r[pos] if pos < len(r) else None for r in rows]
@@ -159,7 +175,7 @@ def workbook_headers(spark: SparkSession, path: str, sheet: str | int, header_ro
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for p, content in zip(b["path"], b["content"]):
-                rows = sheet_rows(bytes(content), sheet)
+                rows = readable_rows(content, sheet)
                 names = dedupe_headers(rows[header_row]) if len(rows) > header_row else []
                 yield pd.DataFrame({"source_file": os.path.basename(p), "position": range(len(names)), "header": names})
 
@@ -177,10 +193,7 @@ def stored_workbooks(files: DataFrame, columns: dict[str, int], header_row: int
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for name, content in zip(b["source_file"], b["content"]):
-                try:
-                    rows = sheet_rows(bytes(content), sheet, dates=True)
-                except (zipfile.BadZipFile, ET.ParseError, KeyError, StopIteration):
-                    continue
+                rows = readable_rows(content, sheet, dates=True)
                 cells = [(i + 1, [(r[p] if p < len(r) else None) or None for p in columns.values()]) for i, r in enumerate(rows) if i > header_row]
                 lines = [(name, i, *c) for i, c in cells if any(c)]
                 yield pd.DataFrame(lines, columns=["source_file", "sheet_row", *columns])
