@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+MARKUP = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*+))")
+QUOTED = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
@@ -38,7 +41,8 @@ ENDS = {
 }
 ENDS_P = BLOCKS - {"body", "html", "tr", "caption", "li", "dd", "dt", "legend", "summary"} | {"li", "dd", "dt"}
 HOLDS_P = frozenset("td th caption table button object".split())
-#: Cells up to this wide are padded to the width of their column.
+#: Cells up to this wide are padded to the width of their column; wider ones would push the others
+#: of their column far apart, and make a page of many rows much longer than its text.
 WIDEST = 40
 
 
@@ -50,24 +54,38 @@ class Node:
 
 
 def parse(html: str) -> Node:
-    """The page as a tree; end tags that may be left out are put in."""
+    """The page as a tree; end tags that may be left out are put in.
+
+    Every character is looked at a few times at most, however broken the page is. Markup without an
+    end is text. If a tag has no end outside quotes, quotes don't count from there on.
+    """
     root = Node("")
-    stack, at = [root], 0
+    stack, at, quotes = [root], 0, True
+    depths: dict[str, list[int]] = defaultdict(list)  # where in the stack elements are open, by tag
 
     def close(tags: frozenset[str], scope: frozenset[str]) -> None:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth].tag in tags:
-                del stack[depth:]
-                return
-            if stack[depth].tag in scope:
-                return
-
-    while match := TAG.search(html, at):
-        if match.start() > at:
-            stack[-1].children.append(unescape(html[at : match.start()]))
+        depth = max((depths[t][-1] for t in tags if depths[t]), default=0)
+        if depth and depth >= max((depths[t][-1] for t in scope if depths[t]), default=0):
+            while len(stack) > depth:
+                depths[stack.pop().tag].pop()
+
+    text = 0  # where text that isn't in the tree yet begins
+    while match := MARKUP.search(html, at):
+        comment, declaration, closing, tag = match.groups()
         at = match.end()
-        closing, tag, attributes = match.groups()
-        if tag is None:
+        if comment:
+            end = html.find("-->", at) + 3
+            end = end if end > 2 else len(html)
+        else:
+            quoted = QUOTED.match(html, at) if tag and quotes else None
+            quotes = quotes and not (tag and not quoted)
+            end = quoted.end() if quoted else html.find(">", at) + 1
+            if not end:
+                break
+        if match.start() > text:
+            stack[-1].children.append(unescape(html[text : match.start()]))
+        attributes, at, text = html[at : end - 1], end, end
+        if comment or declaration:
             continue
         tag = tag.lower()
         if closing:
@@ -83,13 +101,15 @@ def parse(html: str) -> Node:
         node = Node(tag, attributes)
         stack[-1].children.append(node)
         if tag in RAW:
-            end = re.compile(f"</{re.escape(tag)}[^>]*>", re.I).search(html, at)
-            node.children.append(unescape(html[at : end.start() if end else len(html)]))
-            at = end.end() if end else len(html)
+            last = re.compile(f"</{tag}", re.I).search(html, at)
+            end = html.find(">", last.end()) + 1 if last else 0
+            node.children.append(unescape(html[at : last.start() if end else len(html)]))
+            at = text = end or len(html)
         elif tag not in VOID:
+            depths[tag].append(len(stack))
             stack.append(node)
-    if at < len(html):
-        stack[-1].children.append(unescape(html[at:]))
+    if text < len(html):
+        stack[-1].children.append(unescape(html[text:]))
     return root
 
 
@@ -132,12 +152,12 @@ class Flow:
         return self.lines
 
 
-def table_lines(rows: list[list[list[str]]]) -> list[str]:
+def table_lines(rows: list[list[list[str]]], widest: int) -> list[str]:
     """Rows of cells, each a list of lines, as text with aligned columns."""
     widths: dict[int, int] = {}
     for row in rows:
         for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths.get(i, 0), *(len(x) for x in cell if len(x) <= WIDEST), 0)
+            widths[i] = max(widths.get(i, 0), *(len(x) for x in cell if len(x) <= widest), 0)
     out = []
     for row in rows:
         for k in range(max(map(len, row), default=0)):
@@ -145,7 +165,7 @@ def table_lines(rows: list[list[list[str]]]) -> list[str]:
     return out
 
 
-def render(root: Node) -> str:
+def render(root: Node, widest: int = WIDEST) -> str:
     """Visible text of a tree. The walk keeps its own stack, so pages may be nested to any depth."""
     flows = [Flow()]
     tables: list[list[list[list[str]]]] = []
@@ -210,7 +230,7 @@ def render(root: Node) -> str:
             flow.open, flow.gap = [], True
         elif tag == "table":
             flow.end_line()
-            flow.put(table_lines(tables.pop()))
+            flow.put(table_lines(tables.pop(), widest))
             flow.gap = True
         else:
             if tag in ("ul", "ol", "menu"):
@@ -220,19 +240,21 @@ def render(root: Node) -> str:
     return "\n".join(flows[0].done()).strip("\n")
 
 
-def with_visible_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:
+def with_visible_text(pages: DataFrame, html: str = "html", name: str = "text", widest: int = WIDEST) -> DataFrame:
     """``pages`` with the visible text of ``html``, in place of that column, as ``name``.
 
     Scripts, styles, the head and elements hidden by attribute or inline style are left out;
     everything else is kept, navigation and footers too. Pages without tags are text already; null
-    stays null. No rows are moved; repeated rows are rendered one by one.
+    stays null. Columns of tables are aligned by their cells of at most ``widest`` characters. No
+    rows are moved; repeated rows are rendered one by one. Another column called ``name`` is replaced.
     """
+    pages = pages.select(*(F.col(f"`{c}`") for c in pages.columns if c == html or c.lower() != name.lower()))
     at = pages.columns.index(html)
     names = [name if i == at else c for i, c in enumerate(pages.columns)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.array((None if x is None else render(parse(x)) for x in batch.column(at).to_pylist()), pa.string())
+            texts = pa.array((None if x is None else render(parse(x), widest) for x in batch.column(at).to_pylist()), pa.string())
             yield pa.RecordBatch.from_arrays([texts if i == at else c for i, c in enumerate(batch.columns)], names=names)
 
     return pages.mapInArrow(run, ", ".join(f"`{n}` {'string' if i == at else f.dataType.simpleString()}" for i, (n, f) in enumerate(zip(names, pages.schema.fields))))

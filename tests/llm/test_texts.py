@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -158,3 +159,29 @@ def test_text_of_a_kind_without_labels_is_not_taken_for_the_target(spark):
     labelled = docs.where("doc_id % 10 < 8 and doc_id % 3 = 0").selectExpr("doc_id id", "text", "int(doc_id % 10 = 7) class")
     chosen = {r.doc_id % 10 for r in importance.select_documents(docs, labelled).collect()}
     assert chosen == set(range(7))
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a", "<!", "</b>", '<a ">"', "<a '\"", "<p><button><div>", "<script></script ", "<!--", "<td>"])
+def test_broken_pages_take_linear_time(part):
+    page = "<div>" * 50_000 + part * (500_000 // len(part)) + "end"
+    begin = time.process_time()
+    html_text.parse(page)
+    assert time.process_time() - begin < 10
+
+
+def test_markup_without_an_end_and_wide_cells():
+    cases = {
+        'x <a title="1>y <b>z</b>': "x y z",
+        "x <b>y</b> <a z": "x y <a z",
+        "<script>a</script b>c</script d": "c</script d",
+        "<p>a</section></article>b</p>c": "ab\n\nc",
+        "<table><tr><td>" + "w" * 50 + "<td>x<tr><td>y<td>z</table>": "w" * 50 + "  x\ny  z",
+    }
+    for html, text in cases.items():
+        assert html_text.render(html_text.parse(html)) == text
+    assert html_text.render(html_text.parse(html), widest=60) == "w" * 50 + "  x\ny" + " " * 51 + "z"
+
+
+def test_a_column_named_like_the_result_is_replaced(spark):
+    pages = spark.createDataFrame([(1, "old", "<b>x")], "page_id long, text string, html string")
+    assert html_text.with_visible_text(pages).columns == ["page_id", "text"] and html_text.with_visible_text(pages).first().text == "x"
