@@ -117,7 +117,7 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """What stays of every document without the 400-byte passages that occur more than once."""
     found = repeated_spans.remove_repeated_spans(_table(spark, base_dir, "documents"))
-    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("content", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("content", 256).alias("kept_sha256"), F.col("content").cast("string").alias("text"))
 
 
 def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

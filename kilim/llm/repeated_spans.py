@@ -223,16 +223,14 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     each other.
     """
     own = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("of"), F.coalesce(text, F.lit("")).alias("text"))
-    found = find_anchors(own)
-    counted = found.selectExpr(
-        "*",
-        "count(*) over (partition by key) as n",
-        "count(*) over (partition by key, around) as m",
-        "row_number() over (partition by key, around order by id, first) as nth",
-    )
-    repeated = materialize(counted.where("n > 1").drop("around"), "anchors")
-    partly = repeated_ranges(surroundings(repeated.where("n > m and nth = 1"), own))
-    wholly = repeated.where("m > 1").selectExpr("id", "of", "cast(first as long) as begin", f"cast(last + {LENGTH} as long) as end")
+    found = materialize(find_anchors(own), "anchors")
+    # counts are combined before they are shuffled, so a passage in very many documents is no burden
+    kinds = found.groupBy("key", "around").agg(F.count("*").alias("m"), F.min(F.struct("id", "of", "anchor", "first", "last")).alias("one"))
+    kinds = materialize(kinds, "surroundings")
+    several = kinds.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    partly = repeated_ranges(surroundings(kinds.join(several, "key", "left_semi").select("one.*", "key"), own))
+    wholly = found.join(kinds.where("m > 1").select("key", "around"), ["key", "around"], "left_semi")
+    wholly = wholly.selectExpr("id", "of", "cast(first as long) as begin", f"cast(last + {LENGTH} as long) as end")
     spans = wholly.unionByName(partly).groupBy("id", "of").agg(F.collect_list(F.struct("begin", "end")).alias("spans")).alias("s")
     joined = own.alias("d").join(spans, F.col("d.id").eqNullSafe(F.col("s.id")) & (F.col("d.of") == F.col("s.of")), "left").select("d.id", "text", "spans")
 
