@@ -205,6 +205,8 @@ def select_documents(
     Null and empty texts have the weight that the shares of the classes give them. With no
     documents the result is empty; without any labelled target document there is no model, and an error.
     """
+    if docs.isEmpty():
+        return docs.select(doc_id, F.lit(0.0).alias("log_weight"), F.lit(0.0).alias("p_target"))
     weighed = materialize(log_weights(docs, fit(labelled, docs.select(text)), doc_id, text).withColumnRenamed(doc_id, "_id"), "weights")
     # a long that sorts like the noisy weight, which is far from the bounds for any text
     key = F.round((F.greatest(F.lit(-1e9), F.col("log_weight")) + gumbel(seed, "_id") * temperature + 2e9) * (1 << 20)).cast("long")

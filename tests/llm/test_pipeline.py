@@ -28,3 +28,14 @@ def test_one_row_stays_of_repeated_rows_and_of_equal_texts_without_an_id(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     left = pipeline.drop_near_duplicates(spark, docs, "")
     assert left.columns == docs.columns and sorted(map(tuple, left.collect()), key=str) == sorted(set(rows), key=str)
+
+
+def test_empty_documents_and_clashing_columns(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumns({"_key": F.lit("k"), "_removed": F.lit(7)})
+    for rows in (docs, docs.limit(0)):
+        for name, stage in pipeline.STAGES[:-1]:
+            rows = pipeline.materialize(stage(spark, rows, sf001), "test")
+            assert rows.dtypes == docs.dtypes, name
+            assert rows.where("_key = 'k' and _removed = 7").count() == rows.count()
+        tokens = pipeline.STAGES[-1][1](spark, rows, sf001)
+        assert tokens.count() == rows.count()
