@@ -13,37 +13,46 @@ from kilim.llm import byte_bpe, decontaminate, importance, line_windows, queries
 from kilim.session import materialize
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key that also tells documents without an id apart."""
-    return docs.withColumn("_key", F.struct(F.col("doc_id"), F.xxhash64("text").alias("of")))
+def _free(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column already."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
+
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key that also tells documents without an id apart, and the key's name."""
+    key = _free(docs, "_key")
+    return docs.withColumn(key, F.struct(F.col("doc_id"), F.xxhash64("text").alias("of"))), key
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents like the well written, harmless ones among those labelled; the others leave."""
     labelled = queries.labelled_texts(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    keyed = _keyed(docs)
-    return keyed.join(importance.select_documents(keyed, labelled, "_key"), "_key", "left_semi").drop("_key")
+    keyed, key = _keyed(docs)
+    return keyed.join(importance.select_documents(keyed, labelled, key), key, "left_semi").drop(key)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of three lines, or whole shorter texts, that occur earlier; those that are nothing else leave."""
-    left = line_windows.remove_repeated_passages(docs, removed="_removed")
-    left = left.where("_removed = 0 or trim(both ' \\n\\t\\r' from text) != ''").drop("_removed")
+    removed = _free(docs, "_removed")
+    left = line_windows.remove_repeated_passages(docs, removed=removed)
+    left = left.where((F.col(removed) == 0) | F.expr("trim(both ' \\n\\t\\r' from text) != ''")).drop(removed)
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates; of rows equal in id and text, one."""
-    keyed = _keyed(docs)
-    groups = simhash.near_duplicates(keyed, "_key").where("_key = component_id")
-    return keyed.join(groups, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    keyed, key = _keyed(docs)
+    groups = simhash.near_duplicates(keyed, key).where(F.col(key) == F.col("component_id"))
+    return keyed.join(groups, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents of which less than a twentieth lies in passages of the benchmark."""
-    keyed = _keyed(docs)
-    found = decontaminate.find_passages(keyed, spark.read.parquet(f"{base_dir}/benchmark.parquet"), "_key")
-    return keyed.join(found.where(decontaminate.contaminated()), "_key", "left_anti").drop("_key")
+    keyed, key = _keyed(docs)
+    found = decontaminate.find_passages(keyed, spark.read.parquet(f"{base_dir}/benchmark.parquet"), key)
+    return keyed.join(found.where(decontaminate.contaminated()), key, "left_anti").drop(key)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
