@@ -225,9 +225,11 @@ def remove_repeated_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     own = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("of"), F.coalesce(text, F.lit("")).alias("text"))
     found = materialize(find_anchors(own), "anchors")
     # counts are combined before they are shuffled, so a passage in very many documents is no burden
+    known = found.groupBy("key").count().where("count > 1").select("key")
+    found = materialize(found.join(known, "key", "left_semi"), "repeated-anchors")
     kinds = found.groupBy("key", "around").agg(F.count("*").alias("m"), F.min(F.struct("id", "of", "anchor", "first", "last")).alias("one"))
     kinds = materialize(kinds, "surroundings")
-    several = kinds.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    several = kinds.groupBy("key").count().where("count > 1").select("key")
     partly = repeated_ranges(surroundings(kinds.join(several, "key", "left_semi").select("one.*", "key"), own))
     wholly = found.join(kinds.where("m > 1").select("key", "around"), ["key", "around"], "left_semi")
     wholly = wholly.selectExpr("id", "of", "cast(first as long) as begin", f"cast(last + {LENGTH} as long) as end")
