@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,10 +25,12 @@ from tokenizers import Tokenizer
 
 from kilim.llm.arrow_text import text_slices, utf8
 
-BLOCK_TOKENS = 4 << 20
+BLOCK_TOKENS = 1 << 20
 FILE_BYTES = 128 << 20
+#: Text encoded together; each word is looked up once in it.
+SLICE_BYTES = 2 << 20
 #: Words of at most so many characters are remembered, and so many of them in each worker.
-SHORT, REMEMBERED = 40, 600_000
+SHORT, REMEMBERED = 40, 300_000
 NO_ID = -(2**63)
 
 #: For each control byte, which of the four bytes of its four numbers are stored.
@@ -48,8 +51,8 @@ class WordEncoder:
             made = json.load(file)
         split = made["pre_tokenizer"] or {}
         by_words = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not made["normalizer"]
-        special = [re.escape(t["content"]) for t in made["added_tokens"]]
-        self.whole = re.compile("|".join([r"\s (?:\s|\Z)", *special]) if by_words else "")
+        self.special = [t["content"] for t in made["added_tokens"]]
+        self.inner_space = re.compile(r" (?=\s|\Z)(?<=\s )" if by_words else "")
         self.library = Tokenizer.from_file(path)
         words = self.library.get_vocab(with_added_tokens=True)
         self.type = np.dtype(np.uint16 if max(words.values()) < 1 << 16 else np.uint32)
@@ -73,32 +76,43 @@ class WordEncoder:
             self.known.update((w, i) for w, i in made.items() if len(w) <= SHORT)
         return made
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as the bytes of an array of ``type``."""
-        words: list[str] = []
-        ends = []
-        for text in texts:
-            if not self.whole.search(text):
-                first = len(words)
-                words += text.split(" ")
-                words[first] += " "
-            ends.append(len(words))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts together, and their number in each text; null is empty."""
+        texts = pc.fill_null(texts, "")
+        split = pc.split_pattern(texts, " ")
+        starts = np.asarray(split.offsets) - split.offsets[0].as_py()
+        coded = split.flatten().dictionary_encode()
+        words, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), np.array(coded.indices)
+        # a text's first word has no space before it, and a text that is encoded whole no other word
+        place[starts[:-1]] = np.arange(len(words), len(words) + len(texts))
+        whole = {}
+        for i, text in enumerate(texts.to_pylist()):
+            if self.inner_space.search(text) or any(token in text for token in self.special):
+                whole[len(words)] = self.ids(text).tobytes()
+                place[starts[i] + 1 : starts[i + 1]] = -1
+            words.append(text.partition(" ")[0] + " ")
         ids = list(map(self.known.get, words))
         unknown = [i for i, known in enumerate(ids) if known is None]
         if unknown:
             made = self.learn({words[i] for i in unknown})
             for i in unknown:
                 ids[i] = made[words[i]]
-        starts = [0, *ends]
-        return [b"".join(ids[a:b]) if b > a else self.ids(text).tobytes() for text, a, b in zip(texts, starts, ends)]
-
-
-def pack(doc_ids: list[int], tokens: list[np.ndarray]) -> bytes:
-    """A block of the documents' tokens."""
-    ids = np.concatenate(tokens)
-    counts = np.bincount(ids)
-    vocabulary = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
-    places = np.zeros(len(counts), "<u4")
+        for i, own in whole.items():
+            ids[i] = own
+        ids.append(b"")  # at place -1
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // self.type.itemsize
+        begins = np.cumsum(lengths) - lengths
+        n = lengths[place]
+        before = np.cumsum(n) - n
+        tokens = np.frombuffer(b"".join(ids), self.type)[np.arange(n.sum()) + np.repeat(begins[place] - before, n)]
+        return tokens, np.add.reduceat(n, starts[:-1])
+
+
+def pack(doc_ids: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> bytes:
+    """A block of documents with so many of the tokens ``ids`` each."""
+    uses = np.bincount(ids)
+    vocabulary = np.argsort(-uses, kind="stable")[: np.count_nonzero(uses)]
+    places = np.zeros(len(uses), "<u4")
     places[vocabulary] = np.arange(len(vocabulary))
     numbers = np.zeros(-(-len(ids) // 4) * 4, "<u4")
     numbers[: len(ids)] = places[ids]
@@ -106,7 +120,7 @@ def pack(doc_ids: list[int], tokens: list[np.ndarray]) -> bytes:
     control = lengths[:, 0] | lengths[:, 1] << 2 | lengths[:, 2] << 4 | lengths[:, 3] << 6
     data = numbers.view(np.uint8)[STORED[control].ravel()]
     sizes = np.array([len(doc_ids), len(ids), len(vocabulary), len(data)], "<i8")
-    parts = [sizes, np.array(doc_ids, "<i8"), np.array([len(t) for t in tokens], "<i8"), vocabulary.astype("<u4"), control, data]
+    parts = [sizes, doc_ids.astype("<i8"), counts.astype("<i8"), vocabulary.astype("<u4"), control, data]
     return b"".join(part.tobytes() for part in parts)
 
 
@@ -145,19 +159,22 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str | None =
     rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
     def blocks(encoder: WordEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]:
-        ids, tokens, n = [], [], 0
-        end = np.array([end_id], encoder.type).tobytes()
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+        def packed() -> tuple[int, int, bytes]:
+            ids, counts, tokens = map(np.concatenate, zip(*held))
+            held.clear()
+            return len(ids), len(tokens), pack(ids, counts, tokens)
+
         for batch in batches:
-            for row, stop in text_slices(utf8(batch.column(1))[1]):
-                ids += batch.column(0).slice(row, stop - row).fill_null(NO_ID).to_pylist()
-                for made in encoder.encode([t or "" for t in batch.column(1).slice(row, stop - row).to_pylist()]):
-                    tokens.append(np.frombuffer(made + end, encoder.type))
-                    n += len(tokens[-1])
-                if n >= BLOCK_TOKENS:
-                    yield len(ids), n, pack(ids, tokens)
-                    ids, tokens, n = [], [], 0
-        if ids:
-            yield len(ids), n, pack(ids, tokens)
+            for row, stop in text_slices(utf8(batch.column(1))[1], SLICE_BYTES):
+                tokens, counts = encoder.encode(batch.column(1).slice(row, stop - row))
+                tokens = np.insert(tokens, np.cumsum(counts), end_id)
+                held.append((np.asarray(batch.column(0).slice(row, stop - row).fill_null(NO_ID)), counts + 1, tokens))
+                if sum(len(t) for _, _, t in held) >= BLOCK_TOKENS:
+                    yield packed()
+        if held:
+            yield packed()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if path not in _encoders:

@@ -36,7 +36,8 @@ def test_ids_in_order_equal_the_public_library(spark):
 def test_blocks_hold_ids_of_all_lengths(vocabulary):
     rng = np.random.default_rng(3)
     tokens = [rng.integers(0, vocabulary, n).astype(np.uint32) for n in (1, 7, 0, 70_000, 2)]
-    [(doc_ids, counts, ids)] = token_files.unpack(memoryview(token_files.pack([3, 1, 4, 1, 5], tokens)))
+    lengths = np.array([len(t) for t in tokens])
+    [(doc_ids, counts, ids)] = token_files.unpack(memoryview(token_files.pack(np.array([3, 1, 4, 1, 5]), lengths, np.concatenate(tokens))))
     assert doc_ids.tolist() == [3, 1, 4, 1, 5] and counts.tolist() == [len(t) for t in tokens]
     assert (ids == np.concatenate(tokens)).all()
 
