@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kilim.functions.numbers import locale_number
 from kilim.functions.text import blank_to_null, collapse_spaces, trim_unicode
+from kilim.operators.components import connected_components
 from kilim.operators.fuzzy import normal_form, similar_pairs
-from kilim.session import materialize
+from kilim.plans.ledger import clean_lines
+from kilim.session import materialize, work_path
 from kilim.sources.sinks import write_partitioned
 from kilim.sources.tables import read_table
 
@@ -151,10 +154,9 @@ def current_master(clean: DataFrame) -> DataFrame:
     return m.select("item_key", *vals, "first_seen", "last_seen", "n_exports", "is_deleted", "deleted_on")
 
 
-def catalogue_fuzzy_names(spark: SparkSession, base_dir: str, min_score: int = 90) -> DataFrame:
-    """Pairs of different items whose normalised names are equal or nearly equal."""
-    c = catalogue_clean(spark, base_dir)
-    names = c.groupBy("item_key").agg(F.max_by("item_name", "export_date").alias("name"))
+def fuzzy_names(clean: DataFrame, min_score: int = 90) -> DataFrame:
+    """Pairs of different items whose latest names are equal or nearly equal once normalised."""
+    names = clean.groupBy("item_key").agg(F.max_by("item_name", "export_date").alias("name"))
     normed = names.withColumn("norm", normal_form("name"))
     pairs = similar_pairs(normed, "item_key", "norm", min_score)
     a = names.select(F.col("item_key").alias("id_a"), F.col("name").alias("name_a"))
@@ -163,6 +165,79 @@ def catalogue_fuzzy_names(spark: SparkSession, base_dir: str, min_score: int = 9
     return out.select(F.col("id_a").alias("key_a"), F.col("id_b").alias("key_b"), "name_a", "name_b", "distance", "score")
 
 
+def catalogue_fuzzy_names(spark: SparkSession, base_dir: str, min_score: int = 90) -> DataFrame:
+    """Pairs of different items whose normalised names are equal or nearly equal."""
+    return fuzzy_names(catalogue_clean(spark, base_dir), min_score)
+
+
+def merged_items(clean: DataFrame) -> DataFrame:
+    """Every item with the master item that stands for it and its likely duplicates.
+
+    Two items belong together if their names are nearly equal and collection, design and size are
+    equal; so do items linked through others. The least key of a group is its master.
+    """
+    clean = materialize(clean, "catalogue")
+    kind = F.struct("collection", "design", "size")
+    items = current_master(clean).select("item_key", "item_name", kind.alias("kind"))
+    links = fuzzy_names(clean).select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
+    for side in ("a", "b"):
+        links = links.join(items.select(F.col("item_key").alias(side), F.col("kind").alias(f"kind_{side}")), side)
+    groups = connected_components(links.where(F.col("kind_a").eqNullSafe(F.col("kind_b"))))
+    items = items.join(groups.withColumnRenamed("node", "item_key"), "item_key", "left")
+    return items.select("item_key", "item_name", F.coalesce("component", "item_key").alias("master_key"))
+
+
+def write_master_items(merged: DataFrame, path: str) -> None:
+    """Write the master items as a table: master_key, master_name and the number of items in the group."""
+    own_name = F.max(F.when(F.col("item_key") == F.col("master_key"), F.col("item_name")))
+    merged.groupBy("master_key").agg(own_name.alias("master_name"), F.count("*").alias("n_keys")).write.parquet(path)
+
+
+def catalogue_merged_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each catalogue item with the master item it is folded into, so that later jobs count it once."""
+    merged = materialize(merged_items(catalogue_clean(spark, base_dir)), "merged-items")
+    masters = work_path(spark, "master-items", unique=True)
+    write_master_items(merged, masters)
+    out = merged.join(spark.read.parquet(masters), "master_key")
+    return out.select("item_key", "item_name", "master_key", "master_name", "n_keys")
+
+
+def list_prices(clean: DataFrame) -> DataFrame:
+    """The list price in force per normalised item name, from one export until the next that has it.
+
+    Of several items with one name in one export date, the least key counts, then the least file.
+    """
+    priced = clean.where(F.col("list_price").isNotNull() & F.col("item_name").isNotNull()).withColumn("norm", normal_form("item_name"))
+    row = F.struct("item_key", "export_file", "list_price", "unit")
+    best = priced.groupBy("norm", "export_date").agg(F.min_by(row, F.struct("item_key", "export_file")).alias("r"))
+    until = F.lead("export_date").over(Window.partitionBy("norm").orderBy("export_date"))
+    return best.select("norm", "export_date", until.alias("until"), "r.item_key", "r.list_price", "r.unit")
+
+
+def check_list_prices(ledger: DataFrame, clean: DataFrame) -> DataFrame:
+    """Kept ledger lines since the first export beside the list price in force on the day of sale.
+
+    Names are normalised once per item, not per line.
+    """
+    clean = materialize(clean, "catalogue")
+    first = F.broadcast(clean.agg(F.min("export_date").alias("first")))
+    lines = clean_lines(ledger).join(first, F.col("sale_date") >= F.col("first")).select(
+        "line_no", "item", "sale_date", "pieces", locale_number("metres").alias("metres"), locale_number("amount").alias("amount"))
+    items = ledger.select("item").distinct().withColumn("norm", normal_form("item"))
+    listed = items.join(list_prices(clean), "norm").drop("norm").alias("p")
+    in_force = (F.col("sale_date") >= F.col("export_date")) & (F.col("until").isNull() | (F.col("sale_date") < F.col("until")))
+    out = lines.alias("l").join(listed, (F.col("l.item") == F.col("p.item")) & in_force, "left")
+    sold = F.when(F.col("unit") == "m", F.col("metres")).when(F.col("unit") == "pcs", F.col("pieces"))
+    out = out.withColumn("list_amount", F.col("list_price") * sold)
+    return out.select("line_no", "l.item", "sale_date", "item_key", "export_date", "list_price", "amount", "list_amount",
+                      F.try_divide("amount", "list_amount").alias("price_ratio"))
+
+
+def ledger_list_price_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every ledger line was sold for against its list price: unplanned discounts, mistyped amounts."""
+    return check_list_prices(read_table(spark, base_dir, "sales_ledger"), catalogue_clean(spark, base_dir))
+
+
 def ledger_catalogue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every item sold in the ledger checked against the latest catalogue export."""
     ledger = read_table(spark, base_dir, "sales_ledger")

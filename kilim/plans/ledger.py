@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kilim.functions.dates import month_start, parse_ledger_period, season_of
 from kilim.functions.numbers import clip, locale_number, plain_decimal, signed_divide
 from kilim.functions.text import clean_collection
+from kilim.operators.correlation import correlation_matrix
 from kilim.operators.duplicates import repeated_groups
 from kilim.operators.profile import profile_table
 from kilim.operators.trend import densify, trend_table
@@ -344,35 +345,6 @@ def item_row_lags(spark: SparkSession, base_dir: str) -> DataFrame:
                     *[F.lag("net_quantity", k, 0.0).over(w).alias(f"lag{k}") for k in (1, 2, 3)])
 
 
-def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Population Pearson correlation of every ordered pair over rows where both are present.
-
-    One aggregation computes all pair statistics; NULL when a variable is constant over the
-    pair's rows or fewer than two rows remain.
-    """
-    aggs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-            aggs += [
-                F.count_if(both).alias(f"n_{i}_{j}"),
-                F.covar_pop(xa, xb).alias(f"cv_{i}_{j}"),
-                F.stddev_pop(xa).alias(f"sa_{i}_{j}"),
-                F.stddev_pop(xb).alias(f"sb_{i}_{j}"),
-            ]
-    stats = df.agg(*aggs)
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            n, cv, sa, sb = (F.col(f"{p}_{i}_{j}") for p in ("n", "cv", "sa", "sb"))
-            r = F.when((n < 2) | (sa == 0) | (sb == 0), F.lit(None).cast("double")).otherwise(
-                F.lit(1.0) if i == j else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cv / (sa * sb)))
-            )
-            rows.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), r.alias("corr"), n.cast("bigint").alias("n_pairs")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation matrix of the panel target and its lag features."""
     panel = materialize(item_month_panel(spark, base_dir))

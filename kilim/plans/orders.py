@@ -161,6 +161,46 @@ def category_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.withColumn("is_leader", F.col("rank_in_category") == 1)
 
 
+def change_drivers(kept: DataFrame) -> DataFrame:
+    """Each year's change in sales at every level of region, segment and category, split by cause.
+
+    The volume effect is what the change in units would have brought at last year's price per unit;
+    the price effect is the rest. Only years whose previous year has lines are compared.
+    """
+    groups = ["region", "segment", "category"]
+    sums = kept.where(F.col("order_year").isNotNull()).groupBy("order_year", *groups).agg(
+        F.sum(F.col("sales").cast("decimal(38,2)")).alias("sales"), F.sum("quantity").alias("quantity"))
+    sums = materialize(sums, "yearly-sales")  # read as this year's sums and as the next year's previous ones
+    none = F.lit(0)
+    now = sums.select("order_year", *groups, "sales", "quantity", none.alias("prev_sales"), none.alias("prev_quantity"))
+    before = sums.select((F.col("order_year") + 1).alias("order_year"), *groups, none.alias("sales"), none.alias("quantity"),
+                         F.col("sales").alias("prev_sales"), F.col("quantity").alias("prev_quantity"))
+    years = sums.select("order_year").distinct()
+    compared = F.broadcast(years.intersect(years.select((F.col("order_year") + 1).alias("order_year"))))
+    both = now.unionByName(before).join(compared, "order_year")
+    level = F.concat_ws("+", *[F.when(F.grouping(g) == 0, g) for g in groups])
+    measures = ["sales", "prev_sales", "quantity", "prev_quantity"]
+    cube = both.cube("order_year", *groups).agg(
+        F.grouping("order_year").alias("all_years"), level.alias("level"), *[F.coalesce(F.sum(m), none).alias(m) for m in measures])
+    cube = cube.where("all_years = 0").withColumn("level", F.when(F.col("level") == "", "total").otherwise(F.col("level")))
+    change = F.col("sales") - F.col("prev_sales")
+    total = F.max(F.when(F.col("level") == "total", change)).over(Window.partitionBy("order_year"))
+    cube = cube.select("order_year", "level", *groups, F.col("sales").cast("double"), F.col("prev_sales").cast("double"),
+                       F.col("quantity").cast("bigint"), F.col("prev_quantity").cast("bigint"),
+                       change.cast("double").alias("change"), total.cast("double").alias("total"))
+    volume = F.try_divide((F.col("quantity") - F.col("prev_quantity")) * F.col("prev_sales"), "prev_quantity")
+    return cube.withColumn("volume_effect", volume).select(
+        "order_year", "level", *groups, *measures, "change", "volume_effect",
+        (F.col("change") - F.col("volume_effect")).alias("price_effect"),
+        F.try_divide(F.lit(100.0) * F.col("change"), "total").alias("change_share_pct"),
+    )
+
+
+def sales_change_drivers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why each year's order sales changed: by region, segment and category, and by volume and price."""
+    return change_drivers(kept_lines(read_table(spark, base_dir, "store_orders")))
+
+
 def ship_duration_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ship mode: rows, mean, least and greatest ship days and the share shipped early."""
     e = enrich_orders(spark, base_dir).where(F.col("ship_days").isNotNull())

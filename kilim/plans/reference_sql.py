@@ -116,7 +116,34 @@ CATALOGUE_AUDIT_SUMMARY = """
     FROM r JOIN d USING (export_file) GROUP BY r.export_file
 """
 
+SALES_CHANGE_DRIVERS = """
+    WITH kept AS (
+        SELECT CAST(year(try_strptime(order_date, '%d/%m/%Y')) AS INTEGER) AS y, region, segment, category,
+               CAST(sales AS DECIMAL(38, 2)) AS s, coalesce(quantity, 0) AS q
+        FROM store_orders WHERE postal_code IS NOT NULL),
+    pairs AS (
+        SELECT y AS order_year, region, segment, category, s, 0 AS ps, q, 0 AS pq FROM kept WHERE y - 1 IN (SELECT y FROM kept)
+        UNION ALL
+        SELECT y + 1, region, segment, category, 0, s, 0, q FROM kept WHERE y + 1 IN (SELECT y FROM kept)),
+    levels AS (
+        SELECT order_year, GROUPING(region, segment, category) AS g, region, segment, category,
+               CAST(SUM(s) AS DOUBLE) AS sales, CAST(SUM(ps) AS DOUBLE) AS prev_sales, CAST(SUM(q) AS BIGINT) AS quantity,
+               CAST(SUM(pq) AS BIGINT) AS prev_quantity, CAST(SUM(s) - SUM(ps) AS DOUBLE) AS change
+        FROM pairs GROUP BY order_year, CUBE (region, segment, category)),
+    effects AS (
+        SELECT *, CASE WHEN prev_quantity <> 0 THEN (quantity - prev_quantity) * prev_sales / prev_quantity END AS volume_effect
+        FROM levels)
+    SELECT order_year,
+           ['region+segment+category', 'region+segment', 'region+category', 'region', 'segment+category', 'segment',
+            'category', 'total'][g + 1] AS level,
+           region, segment, category, sales, prev_sales, quantity, prev_quantity, change, volume_effect,
+           change - volume_effect AS price_effect,
+           100.0 * change / nullif(MAX(change) FILTER (WHERE g = 7) OVER (PARTITION BY order_year), 0) AS change_share_pct
+    FROM effects
+"""
+
 QUERIES = {
+    "sales_change_drivers": SALES_CHANGE_DRIVERS,
     "customer_value_tiers": CUSTOMER_VALUE_TIERS,
     "ship_duration_summary": SHIP_DURATION_SUMMARY,
     "order_weekday_profile": ORDER_WEEKDAY_PROFILE,

@@ -81,26 +81,65 @@ def catalogue_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- monthly item sales
+#: Stored sums of one level that are added up into one of the next.
+FAN_IN = 8
+
+
+def _sums_path(root: str, level: int, number: int) -> str:
+    return os.path.join(root, "monthly_sums", f"level-{level}", f"sums-{number}")
+
+
+def _live_sums(n: int) -> list[tuple[int, int]]:
+    """(level, number) of the stored sums that together hold the first ``n`` batches, each once.
+
+    A stored sum of level k holds ``FAN_IN`` ** k consecutive batches; the largest that fit come first.
+    """
+    live, done, level = [], 0, 0
+    while FAN_IN ** (level + 1) <= n:
+        level += 1
+    for k in range(level, -1, -1):
+        while done + FAN_IN**k <= n:
+            live.append((k, done // FAN_IN**k))
+            done += FAN_IN**k
+    return live
+
+
+def _add_up(spark: SparkSession, paths: list[str]) -> DataFrame:
+    sums = spark.read.parquet(*paths)
+    return sums.groupBy("item", "month").agg(*[F.sum(c).alias(c) for c in ("net_quantity", "returned_quantity", "n_lines", "revenue")])
+
+
 def merge_ledger_batch(spark: SparkSession, root: str, batch: DataFrame) -> bool:
     """Merge one batch of raw ledger lines into the monthly item sales under ``root``.
 
-    A batch is a range of line numbers. Its sums per (item, month) are stored under that range, and
-    ``read_monthly_sales`` adds up those of all batches, so a merge never reads or rewrites earlier
-    lines. Returns False, changing nothing, for a batch without lines or one merged before. A batch that
+    A batch is a range of line numbers. Its sums per (item, month) are stored, and every eight stored
+    sums of one level are added up into one of the next, so that reads touch few of them however many
+    batches there were, and a merge rewrites old sums only now and then. Sums count once the batch is
+    committed; a merge that was cut off before is done again and overwrites what it left.
+
+    Returns False, changing nothing, for a batch without lines or one merged before. A batch that
     shares only some of its range with an earlier one is refused.
     """
     lo, hi = batch.agg(F.min("line_no"), F.max("line_no")).first()
     if lo is None:
         return False
     unit = f"{lo}_to_{hi}"
-    for known, _ in committed(spark, root):
+    merged = committed(spark, root)
+    for known, _ in merged:
         if known == unit:
             return False
         first, last = map(int, known.split("_to_"))
         if lo <= last and first <= hi:
             raise ValueError(f"lines {lo} to {hi} overlap the merged batch of lines {first} to {last}")
-    monthly_item_sales(clean_lines(batch)).write.mode("overwrite").parquet(os.path.join(root, "monthly_sums", f"lines={unit}"))
-    commit(spark, root, unit, hi)
+    n = len(merged)
+    monthly_item_sales(clean_lines(batch)).write.mode("overwrite").parquet(_sums_path(root, 0, n))
+    level = 1
+    while (n + 1) % FAN_IN**level == 0:
+        number = n // FAN_IN**level
+        parts = [_sums_path(root, level - 1, number * FAN_IN + i) for i in range(FAN_IN)]
+        _add_up(spark, parts).write.mode("overwrite").parquet(_sums_path(root, level, number))
+        level += 1
+    commit(spark, root, unit, n)
     return True
 
 
@@ -123,7 +162,8 @@ def ledger_monthly_upsert(spark: SparkSession, base_dir: str, n_batches: int = 4
 
 
 def read_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    """(item, month) with the sums of all merged batches; sums of an unfinished merge don't count."""
-    merged = [unit for unit, _ in committed(spark, root)]
-    sums = spark.read.parquet(os.path.join(root, "monthly_sums")).where(F.col("lines").isin(merged))
-    return sums.groupBy("item", "month").agg(*[F.sum(c).alias(c) for c in ("net_quantity", "returned_quantity", "n_lines", "revenue")])
+    """(item, month) with the sums of all merged batches; those of an unfinished merge don't count."""
+    live = _live_sums(len(committed(spark, root)))
+    if not live:
+        return spark.createDataFrame([], "item string, month date, net_quantity double, returned_quantity double, n_lines bigint, revenue double")
+    return _add_up(spark, [_sums_path(root, *at) for at in live])

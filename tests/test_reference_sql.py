@@ -15,6 +15,7 @@ JOBS = {
     "order_weekday_profile": orders.order_weekday_profile,
     "geo_rollup": orders.geo_rollup,
     "category_breakdown": orders.category_breakdown,
+    "sales_change_drivers": orders.sales_change_drivers,
     "program_tier_backlog": planning.program_tier_backlog,
     "program_fabric_area": planning.program_fabric_area,
     "snapshot_file_dates": planning.snapshot_file_dates,

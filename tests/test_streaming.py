@@ -111,3 +111,22 @@ def test_ledger_upsert_replay_changes_nothing(spark, sf0001):
     for lo, hi in batches[1:]:
         merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)))
     assert_same_rows(merges.read_monthly_sales(spark, root), monthly_item_sales(clean_lines(ledger)))
+
+
+def test_ledger_upsert_reads_few_sums_after_many_batches(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(merges, "FAN_IN", 2)
+    root = tempfile.mkdtemp(prefix="levels-")
+    assert merges.read_monthly_sales(spark, root).collect() == []
+    ledger = read_table(spark, sf0001, "sales_ledger")
+    for n, (lo, hi) in enumerate(merges.line_batches(ledger, 7), 1):
+        assert merges.merge_ledger_batch(spark, root, ledger.where(F.col("line_no").between(lo, hi)))
+        if n in (4, 7):
+            so_far = ledger.where(F.col("line_no") <= hi)
+            assert_same_rows(merges.read_monthly_sales(spark, root), monthly_item_sales(clean_lines(so_far)))
+    assert merges._live_sums(7) == [(2, 0), (1, 2), (0, 6)]
+
+
+@pytest.mark.parametrize("n", [0, 1, 7, 8, 9, 64, 583])
+def test_stored_sums_hold_every_batch_once(n):
+    held = [b for level, i in merges._live_sums(n) for b in range(i * 8**level, (i + 1) * 8**level)]
+    assert held == list(range(n)) and len(merges._live_sums(n)) <= 7 * 4
