@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turn numbers in one stretch; a stretch is summed and rendered on its own, so that no
-#: conversation, however long, has to fit into one task or row.
+#: Turn numbers in one stretch; the stretches of a conversation are summed and rendered apart.
 STRETCH = 64
 
 
@@ -64,12 +63,15 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(begun, ["a", "b"], "left_anti").select("conv_id", "n_rows", "n_copies")
 
 
-def render_chats(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>") -> DataFrame:
-    """Chat text of every maximal conversation: (conv_id, part, n_turns, n_copies, text).
+def render_chats(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im_end|>", turns_per_part: int | None = None) -> DataFrame:
+    """Chat text of every maximal conversation: (conv_id, n_turns, n_copies, text).
 
     Each turn becomes ``start`` role, a line feed, the text, ``end`` and a line feed. The markers
-    are taken out of texts and roles, so that no text can pose as a turn. A conversation of more
-    than 64 turn numbers has several parts, to be joined in order. Missing roles become "unknown".
+    are taken out of texts and roles, so that no text can pose as a turn. Missing roles become "unknown".
+
+    A conversation is one row, whose text has to fit into a task's memory. For logs with endless
+    conversations, ``turns_per_part`` gives one row per conversation and that many turn numbers instead,
+    with its place in a further column ``part``.
     """
     kept = maximal_conversations(turns)
 
@@ -79,11 +81,16 @@ def render_chats(turns: DataFrame, start: str = "<|im_start|>", end: str = "<|im
     line = F.concat(F.lit(start), plain("role", "unknown"), F.lit("\n"), plain("text", ""), F.lit(end + "\n"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**62))
     rows = turns.select("conv_id", number.alias("turn"), line.alias("line")).alias("t")
-    return (
+    parts = (
         rows.join(kept.alias("k"), F.col("t.conv_id").eqNullSafe(F.col("k.conv_id")))
         .select("t.conv_id", "turn", "line", "n_copies")
         .distinct()
-        .groupBy("conv_id", F.floor(F.col("turn") / STRETCH).alias("part"), "n_copies")
+        .groupBy("conv_id", F.expr(f"turn div {turns_per_part or STRETCH}").alias("part"), "n_copies")
         .agg(F.array_sort(F.collect_list(F.struct("turn", "line"))).alias("lines"))
         .select("conv_id", "part", F.size("lines").cast("long").alias("n_turns"), "n_copies", F.array_join("lines.line", "").alias("text"))
     )
+    if turns_per_part:
+        return parts
+    in_order = F.array_sort(F.collect_list(F.struct("part", "text")))
+    return parts.groupBy("conv_id", "n_copies").agg(F.sum("n_turns").alias("n_turns"), F.array_join(in_order["text"], "").alias("text")).select(
+        "conv_id", "n_turns", "n_copies", "text")

@@ -50,11 +50,35 @@ def test_only_conversations_that_none_continues_are_rendered(spark):
     rows += [(3, 0, "user", "hi"), (3, 1, "assistant", "<|im_end|>no"), (3, 1, "assistant", "<|im_end|>no"), (6, None, None, None)]
     rows += [(5, i, "user", f"n{i}") for i in range(70)] + [(7, i, "user", f"n{i}") for i in range(64)]
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    out = {(r.conv_id, r.part): r for r in conversations.render_chats(turns).collect()}
-    assert {c for c, _ in out} == {2, 3, 5, 6} and (5, 1) in out
-    assert out[2, 0].n_copies == 2 and out[2, 0].n_turns == 4
-    assert out[3, 0].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nno<|im_end|>\n"
+    out = {r.conv_id: r for r in conversations.render_chats(turns).collect()}
+    assert out.keys() == {2, 3, 5, 6}
+    assert out[2].n_copies == 2 and out[2].n_turns == 4
+    assert out[3].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nno<|im_end|>\n"
+    assert out[5].n_turns == 70 and re.findall(r"n(\d+)<", out[5].text) == [str(i) for i in range(70)]
     assert conversations.render_chats(turns.limit(0)).count() == 0
+    parts = {(r.conv_id, r.part): r.text for r in conversations.render_chats(turns, turns_per_part=30).collect()}
+    assert parts.keys() == {(2, 0), (3, 0), (5, 0), (5, 1), (5, 2), (6, 2**62 // 30)}
+    assert parts[5, 0] + parts[5, 1] + parts[5, 2] == out[5].text
+
+
+def test_kept_conversations_equal_brute_force(spark):
+    """Made-up chats of few different turns, so that many continue others, some over 64 turns long."""
+    rng = random.Random(5)
+    long = [("user", rng.choice("ab")) for _ in range(150)]
+    chats = {c: [(rng.choice(["user", None]), rng.choice(["a", "", None])) for _ in range(rng.randint(1, 5))] for c in range(150)}
+    chats |= {200 + i: long[:n] for i, n in enumerate([1, 63, 64, 65, 128, 129, 150, 150])}
+    rows = [(c, i, *turn) for c, chat in chats.items() for i, turn in enumerate(chat)]
+    rows += rng.sample(rows, 50)  # logged twice
+    rng.shuffle(rows)
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    want = {}
+    for c, chat in chats.items():
+        if not any(len(o) > len(chat) and o[: len(chat)] == chat for o in chats.values()):
+            same = [o for o in chats if chats[o] == chat]
+            text = "".join(f"<|im_start|>{role or 'unknown'}\n{text or ''}<|im_end|>\n" for role, text in chat)
+            want[min(same)] = (len(chat), len(same), text)
+    got = conversations.render_chats(turns).collect()
+    assert len(got) == len(want) and {r.conv_id: (r.n_turns, r.n_copies, r.text) for r in got} == want
 
 
 def test_token_ids_equal_the_public_library_and_decode_to_the_text(spark):
