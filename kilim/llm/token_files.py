@@ -31,6 +31,8 @@ FILE_BYTES = 128 << 20
 SLICE_BYTES = 2 << 20
 #: Words of at most so many characters are remembered, and so many of them in each worker.
 SHORT, REMEMBERED = 40, 300_000
+#: Words that the library encodes in one call, which takes hundreds of bytes for each of their tokens.
+ASKED = 4096
 NO_ID = -(2**63)
 
 #: For each control byte, which of the four bytes of its four numbers are stored.
@@ -67,11 +69,12 @@ class WordEncoder:
     def learn(self, words: set[str]) -> dict[str, bytes]:
         plain = [w for w in words if w and not w.endswith(" ") and not w[0].isspace()]
         made = {w: self.ids(w[:-1] if w.endswith(" ") else f" {w}").tobytes() for w in words.difference(plain)}
-        if plain:
-            ids = self.ids(" " + " ".join(plain))
+        for i in range(0, len(plain), ASKED):
+            some = plain[i : i + ASKED]
+            ids = self.ids(" " + " ".join(some))
             at = (np.append(np.flatnonzero(self.after_space[ids]), len(ids)) * self.type.itemsize).tolist()
             raw = ids.tobytes()
-            made.update((w, raw[a:b]) for w, a, b in zip(plain, at[:-1], at[1:], strict=True))
+            made.update((w, raw[a:b]) for w, a, b in zip(some, at[:-1], at[1:], strict=True))
         if len(self.known) < REMEMBERED:
             self.known.update((w, i) for w, i in made.items() if len(w) <= SHORT)
         return made
