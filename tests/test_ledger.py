@@ -61,3 +61,18 @@ def test_panel_is_items_times_months(spark, sf001):
     n_months = period_bounds(clean).collect()[0].n_months
     assert panel.count() == n_items * n_months
     assert panel.select("item", "month").distinct().count() == panel.count()
+
+
+def test_clean_lines_are_those_without_a_reason_and_read_each_date_once(spark):
+    periods = ["2024-02-29 00:00:00", " 2024-03-01 10:00:00 ", "05.03.2024", "5.3.2024", "2023-02-29 00:00:00", "2025-01-07 00:00:00", "07.01.2025", "", None]
+    rows = [(i, p, s) for i, (p, s) in enumerate((p, s) for p in periods for s in ("80X150", "80", None))]
+    ledger = spark.createDataFrame(rows, "line_no long, period string, size string")
+    for c, kind in (("collection", "string"), ("metres", "string"), ("pieces", "double")):
+        ledger = ledger.withColumn(c, F.lit(None).cast(kind))
+    for excluded in (("2025-01-01",), ()):
+        kept = clean_lines(ledger, excluded)
+        known = parsed_lines(ledger, excluded).where("reason is null")
+        assert sorted(r.line_no for r in kept.collect()) == sorted(r.line_no for r in known.collect()) != []
+    plan = clean_lines(spark.range(1).select(*[F.col("id").cast("string").alias(c) for c in ("period", "size", "collection", "metres", "pieces")]))
+    tests = [line for line in plan._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line]
+    assert sum(line.count("gettimestamp(") for line in tests) <= 2  # one for each format
