@@ -5,9 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from kilim.llm.arrow_text import sliced
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts of at most so many characters are remembered, and so many of them in each worker.
 SHORT, REMEMBERED = 40, 360_000
-_encoders: dict[str, Callable[[str], list[int]]] = {}
+_encoders: dict[str, Callable[[str], bytes]] = {}
 NEVER = 1 << 62
 
 
@@ -83,13 +83,17 @@ def merge(part: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def part_encoder(vocabulary: str, ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
-    """Token ids of a part. A Python worker keeps what it remembers for its later tasks, as long as
-    they use the same vocabulary."""
+def part_encoder(vocabulary: str, ranks: dict[bytes, int]) -> Callable[[str], bytes]:
+    """Token ids of a part, as the bytes of 32-bit integers, which take less memory than a list. A Python
+    worker keeps what it remembers for its later tasks, as long as they use the same vocabulary."""
+
+    def made(part: str) -> bytes:
+        return array("i", merge(part.encode(), ranks)).tobytes()
+
     if vocabulary not in _encoders:
         _encoders.clear()
-        remembered = lru_cache(REMEMBERED)(lambda part: merge(part.encode(), ranks))
-        _encoders[vocabulary] = lambda part: remembered(part) if len(part) <= SHORT else merge(part.encode(), ranks)
+        remembered = lru_cache(REMEMBERED)(made)
+        _encoders[vocabulary] = lambda part: remembered(part) if len(part) <= SHORT else made(part)
     return _encoders[vocabulary]
 
 
@@ -112,7 +116,7 @@ def encode(docs: DataFrame, rank_file: str | None = None, doc_id: str = "doc_id"
             for row, stop, data, ends in sliced(batch.column(1)):
                 whole = data.tobytes()
                 made = [
-                    np.fromiter(chain.from_iterable(map(ids_of, split.findall(whole[a:b].decode()))), np.int32)
+                    np.frombuffer(b"".join(map(ids_of, split.findall(whole[a:b].decode()))), np.int32)
                     for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())
                 ]
                 at = np.cumsum([0, *map(len, made)]).astype(np.int32)

@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import sys
 import time
 
 import numpy as np
@@ -209,3 +210,11 @@ def test_markup_without_an_end_and_wide_cells():
 def test_a_column_named_like_the_result_is_replaced(spark):
     pages = spark.createDataFrame([(1, "old", "<b>x")], "page_id long, text string, html string")
     assert html_text.with_visible_text(pages).columns == ["page_id", "text"] and html_text.with_visible_text(pages).first().text == "x"
+
+
+def test_remembered_token_ids_take_little_memory():
+    """A worker remembers hundreds of thousands of words."""
+    ranks = {bytes([i]): i for i in range(256)} | {b"th": 256, b"the": 257}
+    ids = byte_bpe.part_encoder("made up for this test", ranks)("then a")
+    assert np.frombuffer(ids, np.int32).tolist() == [257, 110, 32, 97]
+    assert sys.getsizeof(ids) < 64

@@ -1,9 +1,10 @@
 """Column expressions on small hand-made rows, including odd ones."""
 
+from pyspark.sql import functions as F
 
 from kilim.functions.area import fabric_area, lane_count
 from kilim.functions.numbers import clip, locale_number, plain_decimal, signed_divide
-from kilim.functions.text import clean_collection, code_letters, code_numbers, collapse_spaces, trim_unicode
+from kilim.functions.text import WHITE_SPACE, clean_collection, code_letters, code_numbers, collapse_spaces, trim_unicode
 from kilim.plans.ledger import size_length
 
 
@@ -59,3 +60,9 @@ def test_lanes_and_fabric(spark):
     assert [r[0] for r in got] == [1, 2, 3, 4, 1, 1, 2]
     areas = [None if r[1] is None else round(r[1], 6) for r in got]
     assert areas == [0.0, 2.03, 2.04, None, 1.0, 1.0, None]
+
+
+def test_white_space_is_what_unicode_says(spark):
+    rows = spark.createDataFrame([(chr(i),) for i in range(1, 0x3100)], "v string")
+    assert "".join(r.v for r in rows.where(F.col("v").rlike(r"(?U)^\s\z")).orderBy("v").collect()) == WHITE_SPACE
+    assert one(spark, trim_unicode("v"), [f"{WHITE_SPACE}a{WHITE_SPACE}b{WHITE_SPACE}"]) == [f"a{WHITE_SPACE}b"]
