@@ -19,6 +19,12 @@ def test_clean_collection(spark):
     assert got == ["LUNA", "LUNA", "LUNA", "LUNA", "LUNA_K", "LUNA  STAR", "LUNA_GREY", "luna grey", None, "", "LUNA"]
 
 
+def test_clean_collection_removes_one_end_and_only_whole_words(spark):
+    labels = ["LUNA_K_M", "LUNA..", "LUNA.._M", "_K", "._M", "BLUE_K", "BLUEBLUE", "BLUE.BEJ._K", "LUNA\n", ""]  # made up
+    assert one(spark, clean_collection("v"), labels) == ["LUNA_K", "LUNA.", "LUNA.", "", "", "", "BLUEBLUE", ".", "LUNA", ""]
+    assert one(spark, clean_collection("v", (), ()), ["LUNA_K", "BLUE."]) == ["LUNA_K", "BLUE"]
+
+
 def test_locale_and_plain_numbers(spark):
     assert one(spark, locale_number("v"), ["1 234,5", "1 234 567,50", "-12,5", "n/a", "", None, "1,2,3"]) == [
         1234.5, 1234567.5, -12.5, None, None, None, None]
